@@ -229,3 +229,74 @@ def smoothed_matchup_diffs(
     return attach_names(scored, fighters).select(
         ERA, "chara_id", "chara_id_opp", "n_games", "matchup_diff", smoothed.alias("smoothed_diff")
     )
+
+
+def join_one_to_one(left: DataFrame, right: DataFrame, on: list[str], null_safe: tuple[str, ...] = ()) -> DataFrame:
+    """Inner join that fails the job if either side repeats a key.
+
+    Each side counts its rows per key with a window and raises on a count
+    above one; keys in ``null_safe`` match null to null.
+    """
+
+    def checked(df: DataFrame, side: str) -> DataFrame:
+        counted = df.withColumn("_key_rows", F.count(F.lit(1)).over(Window.partitionBy(*on)))
+        fail = F.raise_error(F.lit(f"repeated join key on the {side} side"))
+        ok = F.when(F.col("_key_rows") > 1, fail).otherwise(F.lit(True))
+        return counted.where(ok).drop("_key_rows")
+
+    lhs, rhs = checked(left, "left"), checked(right, "right")
+    renamed = rhs.select(*[F.col(c).alias(f"_r_{c}") for c in on], *[c for c in rhs.columns if c not in on])
+    cond = None
+    for c in on:
+        part = F.col(c).eqNullSafe(F.col(f"_r_{c}")) if c in null_safe else F.col(c) == F.col(f"_r_{c}")
+        cond = part if cond is None else cond & part
+    return lhs.join(renamed, cond, "inner").drop(*[f"_r_{c}" for c in on])
+
+
+def matchups_checked(counts: DataFrame, fighters: DataFrame) -> DataFrame:
+    """Matchup rows with wins and losses matched one to one on their keys.
+
+    Equivalent to :func:`matchups_from_counts`, but every win table is joined
+    to its loss table with a cardinality check, so a repeated key (a broken
+    count table) fails the run instead of silently doubling rows.
+    """
+    oriented = orient_counts(counts)
+    scope = ["all_time", ERA]
+
+    def scoped(keys: list[str], value: str, alias: str) -> DataFrame:
+        g = oriented.groupingSets([[ERA, *keys], keys], ERA, *keys).agg(
+            (F.grouping(ERA) == 1).alias("all_time"), F.sum(value).alias(alias)
+        )
+        g = g.where(F.col("all_time") | F.col(ERA).isNotNull())
+        return g.where((F.col(alias) > 0) & F.col(keys[0]).isNotNull())
+
+    nullable = ("all_time", ERA)
+    base = join_one_to_one(
+        scoped(["chara_id"], "w", "wins"), scoped(["chara_id"], "l", "losses"), [*scope, "chara_id"], nullable
+    ).select(*scope, "chara_id", centered_rate("wins", "losses").alias("rate"))
+    pairs = join_one_to_one(
+        scoped(["chara_id", "chara_id_opp"], "w", "n_wins"),
+        scoped(["chara_id", "chara_id_opp"], "l", "n_losses"),
+        [*scope, "chara_id", "chara_id_opp"],
+        nullable,
+    ).where(F.col("chara_id_opp").isNotNull())
+    own = base.select(*[F.col(c).alias(f"a_{c}") for c in scope], F.col("chara_id").alias("a_id"), F.col("rate").alias("rate_a"))
+    opp = base.select(*[F.col(c).alias(f"b_{c}") for c in scope], F.col("chara_id").alias("b_id"), F.col("rate").alias("rate_b"))
+    scored = (
+        pairs.join(
+            own,
+            (F.col("all_time") == F.col("a_all_time")) & F.col(ERA).eqNullSafe(F.col(f"a_{ERA}")) & (F.col("chara_id") == F.col("a_id")),
+        )
+        .join(
+            opp,
+            (F.col("all_time") == F.col("b_all_time")) & F.col(ERA).eqNullSafe(F.col(f"b_{ERA}")) & (F.col("chara_id_opp") == F.col("b_id")),
+        )
+        .select(
+            *scope,
+            "chara_id",
+            "chara_id_opp",
+            (F.col("n_wins") + F.col("n_losses")).alias("n_games"),
+            (centered_rate("n_wins", "n_losses") + F.col("rate_b") - F.col("rate_a")).alias("matchup_diff"),
+        )
+    )
+    return attach_names(scored, fighters).select(*MATCHUP_COLUMNS)
