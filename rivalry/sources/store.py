@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rivalry.schemas import STORE_COLUMNS
 
 DEFAULT_ROWS_PER_FILE = 1_000_000
-ZSTD_LEVEL = 22
+# Level 22 writes ~75x slower than level 3 for a few percent smaller files.
+ZSTD_LEVEL = 3
 
 
 def write_matches(
