@@ -1,6 +1,6 @@
 -- Longest run of consecutive wins per player, earliest run on ties.
 WITH dd AS (
-  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY battle_id ORDER BY page) AS rn FROM replays) WHERE rn = 1
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY battle_id ORDER BY page, battle_at NULLS FIRST, winner NULLS FIRST, p1_user_id NULLS FIRST, p1_chara_id NULLS FIRST, p1_rank NULLS FIRST, p1_name NULLS FIRST, p1_polaris_id NULLS FIRST, p1_rating_before NULLS FIRST, p1_rating_change NULLS FIRST, p2_user_id NULLS FIRST, p2_chara_id NULLS FIRST, p2_rank NULLS FIRST, p2_name NULLS FIRST, p2_polaris_id NULLS FIRST, p2_rating_before NULLS FIRST, p2_rating_change NULLS FIRST) AS rn FROM replays) WHERE rn = 1
 ), seat_rows AS (
   SELECT battle_id, battle_at, winner, 1 AS seat, p1_user_id AS user_id, p1_chara_id AS chara_id, p1_rank AS rank,
          p1_name AS name, p1_polaris_id AS polaris_id, p1_rating_before AS rating_before, p1_rating_change AS rating_change FROM dd

@@ -1,6 +1,6 @@
 -- Runs of matches between the same two players at most 600 seconds apart.
 WITH dd AS (
-  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY battle_id ORDER BY page) AS rn FROM replays) WHERE rn = 1
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY battle_id ORDER BY page, battle_at NULLS FIRST, winner NULLS FIRST, p1_user_id NULLS FIRST, p2_user_id NULLS FIRST) AS rn FROM replays) WHERE rn = 1
 ),
 m AS (SELECT least(p1_user_id, p2_user_id) AS user_lo, greatest(p1_user_id, p2_user_id) AS user_hi, battle_at, battle_id,
              CASE WHEN p1_user_id < p2_user_id THEN 1 ELSE 2 END AS lo_seat, winner

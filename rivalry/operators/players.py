@@ -28,9 +28,11 @@ ORDER = ["battle_at", "battle_id"]
 
 def first_copies(matches: DataFrame, columns: list[str]) -> DataFrame:
     """One row per match id with ``columns`` of its copy on the smallest page."""
-    keep = [c for c in columns if c != "battle_id"]
-    g = matches.groupBy("battle_id").agg(F.min_by(F.struct(*keep), F.col("page")).alias("_row"))
-    return g.select("battle_id", *[F.col(f"_row.{c}").alias(c) for c in keep])
+    keep = [c for c in columns if c not in ("battle_id", "page")]
+    # Smallest page first; copies on one page that differ resolve to the
+    # smallest of the kept columns (nulls first), a fixed choice.
+    g = matches.groupBy("battle_id").agg(F.min(F.struct("page", *keep)).alias("_row"))
+    return g.select("battle_id", *[F.col(f"_row.{c}").alias(c) for c in ["page", *keep]])
 
 
 def _seat_columns() -> list[str]:

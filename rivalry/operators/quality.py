@@ -19,9 +19,12 @@ PAGE_STEP = 700
 def dedup_replays(matches: DataFrame) -> DataFrame:
     """One row per match id: the copy on the smallest page, plus ``n_copies``.
 
-    Carries all 31 store columns.
+    Carries all 31 store columns.  Copies on the same page that differ are
+    resolved by taking the smallest row, column by column (nulls first).
     """
-    keep = F.min_by(F.struct(*STORE_COLUMNS), F.col("page"))
+    # The smallest (page, row) struct: the first-fetched copy, and among copies
+    # fetched on the same page a fixed choice, so reruns give the same table.
+    keep = F.min(F.struct("page", *[c for c in STORE_COLUMNS if c != "page"]))
     g = matches.groupBy("battle_id").agg(keep.alias("_row"), F.count(F.lit(1)).alias("n_copies"))
     return g.select(*[F.col(f"_row.{c}").alias(c) for c in STORE_COLUMNS], "n_copies")
 

@@ -55,7 +55,7 @@ def merge_feed_into_store(matches: DataFrame, pages: DataFrame) -> DataFrame:
 
     Latest means the largest page; on equal pages a feed record beats a store
     row, and among feed records the later fetch wins.  The pick is a grouped
-    ``max_by``, which Spark pre-aggregates per task, so a match id repeated
+    ``max`` over a struct, which Spark pre-aggregates per task, so a match id repeated
     millions of times is reduced before it reaches one task.
     """
     stored = matches.select(
@@ -69,11 +69,13 @@ def merge_feed_into_store(matches: DataFrame, pages: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("_fetched_at"),
     ).select(*STORE_COLUMNS, "_from_feed", "_fetched_at")
     both = stored.unionByName(fresh).where(F.col("battle_id").isNotNull())
-    latest = F.max_by(
-        F.struct(*STORE_COLUMNS),
-        F.struct(F.col("page"), F.col("_from_feed"), F.col("_fetched_at")),
+    others = [c for c in STORE_COLUMNS if c != "page"]
+    # Largest (page, from feed, fetch time), then the largest row: a fixed
+    # choice among copies that tie on all three.
+    latest = F.max(F.struct("page", "_from_feed", "_fetched_at", *others))
+    return both.groupBy("battle_id").agg(latest.alias("_row")).select(
+        *[F.col(f"_row.{c}").alias(c) for c in STORE_COLUMNS]
     )
-    return both.groupBy("battle_id").agg(latest.alias("_row")).select("_row.*")
 
 
 def compact_store(
