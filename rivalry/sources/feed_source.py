@@ -73,6 +73,11 @@ def _read_range(path: str, lo: int, hi: int):
         return
     order = pc.sort_indices(table, sort_keys=[("cursor", "ascending"), ("fetch_id", "ascending")])
     table = table.take(order)
+    stamp = table.schema.field("fetched_at").type
+    if getattr(stamp, "tz", None) is None:
+        # Spark's INT96 timestamps read back without a zone; they hold UTC instants.
+        i = table.schema.get_field_index("fetched_at")
+        table = table.set_column(i, "fetched_at", pc.assume_timezone(table.column(i), "UTC"))
     for batch in table.to_batches():
         yield from zip(*[batch.column(i).to_pylist() for i in range(batch.num_columns)])
 
