@@ -15,8 +15,6 @@ then work on those tables, whose size is bounded by the character dimension
 
 from __future__ import annotations
 
-from statistics import NormalDist
-
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
@@ -36,7 +34,6 @@ from rivalry.session import ship_package
 ERA = M.ERA
 GRADIENT_TOLERANCE = 1e-8
 REPLICATES = 200
-_STANDARD_NORMAL = NormalDist()
 
 
 # --- Bradley-Terry strengths -------------------------------------------------
@@ -135,6 +132,31 @@ def character_strength_fit(matches: DataFrame, releases: DataFrame, fighters: Da
 
 # --- Poisson bootstrap of matchup scores -------------------------------------
 
+def _normal_quantile(u: np.ndarray) -> np.ndarray:
+    """Standard normal quantile, vectorised (rational approximation, |error| < 1.2e-9)."""
+    a = [-3.969683028665376e01, 2.209460984245205e02, -2.759285104469687e02,
+         1.383577518672690e02, -3.066479806614716e01, 2.506628277459239e00]
+    b = [-5.447609879822406e01, 1.615858368580409e02, -1.556989798598866e02,
+         6.680131188771972e01, -1.328068155288572e01]
+    c = [-7.784894002430293e-03, -3.223964580411365e-01, -2.400758277161838e00,
+         -2.549732539343734e00, 4.374664141464968e00, 2.938163982698783e00]
+    d = [7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e00, 3.754408661907416e00]
+    lo, hi = 0.02425, 1 - 0.02425
+    out = np.empty_like(u)
+    m = (u >= lo) & (u <= hi)
+    q = u[m] - 0.5
+    r = q * q
+    out[m] = (((((a[0] * r + a[1]) * r + a[2]) * r + a[3]) * r + a[4]) * r + a[5]) * q / (
+        ((((b[0] * r + b[1]) * r + b[2]) * r + b[3]) * r + b[4]) * r + 1
+    )
+    for side, sign in ((u < lo, 1.0), (u > hi, -1.0)):
+        t = np.sqrt(-2 * np.log(np.where(sign > 0, u[side], 1 - u[side])))
+        out[side] = sign * (((((c[0] * t + c[1]) * t + c[2]) * t + c[3]) * t + c[4]) * t + c[5]) / (
+            (((d[0] * t + d[1]) * t + d[2]) * t + d[3]) * t + 1
+        )
+    return out
+
+
 @F.pandas_udf(T.LongType())
 def _poisson_quantile(lam: pd.Series, u: pd.Series) -> pd.Series:
     """Inverse Poisson CDF at ``u``; normal approximation above a mean of 100."""
@@ -158,11 +180,17 @@ def _poisson_quantile(lam: pd.Series, u: pd.Series) -> pd.Series:
         out[small] = k
     big = ~small
     if big.any():
-        z = np.array([_STANDARD_NORMAL.inv_cdf(x) for x in u_a[big]])
+        z = _normal_quantile(u_a[big])
         out[big] = np.maximum(0, np.rint(lam_a[big] + z * np.sqrt(lam_a[big]))).astype(np.int64)
     return pd.Series(out)
 
 
+def _uniform(seed: int, *cols: str) -> F.Column:
+    """A uniform draw in (0, 1) fixed by the row's key, so recomputed tasks redraw the same value."""
+    bits = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]), F.lit(2**53))
+    return (bits.cast("double") + 0.5) / float(2**53)
+
+
 def matchup_bootstrap_interval(
     matches: DataFrame,
     releases: DataFrame,
@@ -180,7 +208,8 @@ def matchup_bootstrap_interval(
     ship_package(matches.sparkSession)
     counts = M.outcome_counts(qualify_matches(matches, releases))
     reps = counts.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
-    reps = reps.withColumn("n", _poisson_quantile(F.col("n").cast("double"), F.rand(seed))).where(F.col("n") > 0)
+    u = _uniform(seed, "replicate", ERA, "p1_chara_id", "p2_chara_id", "winner")
+    reps = reps.withColumn("n", _poisson_quantile(F.col("n").cast("double"), u)).where(F.col("n") > 0)
     oriented = M.orient_counts(reps, by=[ERA, "replicate"])
     keys = ["replicate", ERA, "chara_id", "chara_id_opp"]
     pairs = oriented.groupingSets([keys, ["replicate", "chara_id", "chara_id_opp"]], *keys).agg(
