@@ -29,13 +29,25 @@ from pyspark.sql import types as T
 from rivalry.operators import matchups as M
 from rivalry.operators.dims import bounded_broadcast
 from rivalry.operators.qualify import qualify_matches
-from rivalry.session import ship_package
 
 ERA = M.ERA
 GRADIENT_TOLERANCE = 1e-8
 REPLICATES = 200
 
 
+def _ship_by_value() -> None:
+    """Pickle this module's functions by value for executor Python workers.
+
+    The grouped pandas function and the pandas UDF below only use numpy and
+    pandas, so executors need not have this package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 # --- Bradley-Terry strengths -------------------------------------------------
 
 def _trim_unbeaten(wins: np.ndarray) -> np.ndarray:
@@ -98,7 +110,7 @@ def _strength_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def character_strength_fit(matches: DataFrame, releases: DataFrame, fighters: DataFrame) -> DataFrame:
     """One Bradley-Terry strength per named character and scope (all time and each era)."""
-    ship_package(matches.sparkSession)
+    _ship_by_value()
     counts = M.outcome_counts(qualify_matches(matches, releases))
     named = bounded_broadcast(fighters.select("chara_id").distinct())
     win = F.when(F.col("winner") == 1, F.col("p1_chara_id")).otherwise(F.col("p2_chara_id"))
@@ -205,7 +217,7 @@ def matchup_bootstrap_interval(
     outcome count table as Poisson(count) draws; every replicate then runs the
     same scoring as the point estimate.
     """
-    ship_package(matches.sparkSession)
+    _ship_by_value()
     counts = M.outcome_counts(qualify_matches(matches, releases))
     reps = counts.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
     u = _uniform(seed, "replicate", ERA, "p1_chara_id", "p2_chara_id", "winner")

@@ -50,33 +50,3 @@ def run_folder(spark: SparkSession, job: str) -> str:
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/rivalry/{job}-{uuid.uuid4().hex[:12]}"
 
-
-_shipped: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in executor Python workers.
-
-    Operators that run Python code on executors (pandas UDFs, grouped pandas
-    functions) pickle references to functions of this package; the package is
-    zipped once per process and added with ``addPyFile`` so every executor
-    can import it.
-    """
-    import os
-    import zipfile
-
-    sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _shipped:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    root = os.path.dirname(pkg_dir)
-    archive = os.path.join(tempfile.mkdtemp(prefix="rivalry-pkg-"), "rivalry.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith((".py", ".sql")):
-                    path = os.path.join(folder, name)
-                    zf.write(path, os.path.relpath(path, root))
-    sc.addPyFile(archive)
-    _shipped.add(key)
