@@ -80,3 +80,10 @@ def smoothed_matchup_diffs(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return M.smoothed_matchup_diffs(t.replays(), t.releases(), t.fighters())
 
+
+
+def outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The additive count table behind every matchup figure: decisive qualified
+    matches per (era, p1 character, p2 character, winner)."""
+    t = Tables(spark, tables_dir)
+    return M.outcome_counts(Q.qualify_matches(t.replays(), t.releases()))

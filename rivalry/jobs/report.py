@@ -55,14 +55,25 @@ def dense_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.dense_grid(_diffs(Tables(spark, tables_dir)))
 
 
-def pivot_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Wide matrix of matchup scores, one column per character name."""
-    t = Tables(spark, tables_dir)
+def _fighter_names(t: Tables) -> list[str]:
+    """Sorted character names: the pivot's column axis, a small bounded dimension."""
     fighters = t.fighters().select("chara_name").distinct()
     rows = fighters.orderBy("chara_name").limit(PIVOT_NAME_LIMIT + 1).collect()
     if len(rows) > PIVOT_NAME_LIMIT:
         raise ValueError(f"more than {PIVOT_NAME_LIMIT} character names; pivot is not meaningful")
-    return R.pivot_matrix(_diffs(t), [r.chara_name for r in rows])
+    return [r.chara_name for r in rows]
+
+
+def pivot_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wide matrix of matchup scores, one column per character name."""
+    t = Tables(spark, tables_dir)
+    return R.pivot_matrix(_diffs(t), _fighter_names(t))
+
+
+def volume_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wide matrix of game counts, one column per character name (the volume heat map's data)."""
+    t = Tables(spark, tables_dir)
+    return R.pivot_matrix(_diffs(t), _fighter_names(t), value="n_games")
 
 
 def heatmap_diff_cells(spark: SparkSession, tables_dir: str) -> DataFrame:

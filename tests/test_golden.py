@@ -154,3 +154,16 @@ def test_one_to_one_join_fails_on_repeated_key(spark):
         M.join_one_to_one(right, left, ["k"]).collect()
     ok = M.join_one_to_one(right, right.withColumnRenamed("b", "c"), ["k"])
     assert sorted(tuple(r) for r in ok.collect()) == [(1, 5, 5), (2, 6, 6)]
+
+
+def test_pivot_cells_equal_long_rows(golden):
+    diffs = M.matchup_diffs(*golden)
+    wide = R.pivot_matrix(diffs, ["A", "B", "C"], value="n_games")
+    cells = {
+        (r.significant_version, r.chara_name, opp): r[opp]
+        for r in wide.collect()
+        for opp in ("A", "B", "C")
+        if r[opp] is not None
+    }
+    long = {(r.significant_version, r.chara_name, r.chara_name_opp): r.n_games for r in diffs.collect()}
+    assert cells == long
