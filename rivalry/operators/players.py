@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from rivalry.functions.rates import centered_rate
 from rivalry.operators.dims import bounded_broadcast
 from rivalry.operators.qualify import is_decisive
-from rivalry.operators.sequence import add_bucket, with_previous, with_running_count
+from rivalry.operators.sequence import DAY, add_bucket, with_previous, with_running_count
 
 SESSION_GAP = 1800
 REMATCH_GAP = 600
+# Width of the time buckets that split one player's history across tasks;
+# narrower buckets bound the work per task for extremely active keys.
+BUCKET_SECONDS = DAY
 SEAT_FIELDS = ("user_id", "chara_id", "rank", "name", "polaris_id", "rating_before", "rating_change")
 ORDER = ["battle_at", "battle_id"]
 
@@ -139,9 +142,9 @@ def top_players_by_wins(qualified: DataFrame, k: int = 100) -> DataFrame:
     return top.select(pos.alias("position"), "user_id", "n_wins", "n_losses")
 
 
-def player_sessions(matches: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+def player_sessions(matches: DataFrame, gap: int = SESSION_GAP, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Sessions per player: a gap of more than ``gap`` seconds starts a new one."""
-    a = add_bucket(appearances(matches).select("user_id", *ORDER, "won", "lost"))
+    a = add_bucket(appearances(matches).select("user_id", *ORDER, "won", "lost"), width=bucket_seconds)
     p = with_previous(a, ["user_id"], ORDER, ["battle_at"])
     p = p.withColumn("_new", ~F.col("_has_prev") | ((F.col("battle_at") - F.col("prev_battle_at")) > gap))
     s = with_running_count(p, ["user_id"], ORDER, "_new", "_session")
@@ -154,9 +157,9 @@ def player_sessions(matches: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     ).drop("_session")
 
 
-def longest_win_streak(matches: DataFrame) -> DataFrame:
+def longest_win_streak(matches: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Each player's longest run of consecutive wins, and when the earliest such run happened."""
-    a = add_bucket(appearances(matches).select("user_id", *ORDER, "won"))
+    a = add_bucket(appearances(matches).select("user_id", *ORDER, "won"), width=bucket_seconds)
     a = a.withColumn("_breaks", ~F.col("won"))
     runs = with_running_count(a, ["user_id"], ORDER, "_breaks", "_run")
     streaks = (
@@ -176,7 +179,7 @@ def longest_win_streak(matches: DataFrame) -> DataFrame:
     )
 
 
-def rematch_series(matches: DataFrame, gap: int = REMATCH_GAP) -> DataFrame:
+def rematch_series(matches: DataFrame, gap: int = REMATCH_GAP, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Runs of two or more matches between the same two players, each within ``gap`` seconds."""
     m = first_copies(matches, ["battle_at", "winner", "p1_user_id", "p2_user_id", "page"])
     u1, u2 = F.col("p1_user_id"), F.col("p2_user_id")
@@ -191,7 +194,7 @@ def rematch_series(matches: DataFrame, gap: int = REMATCH_GAP) -> DataFrame:
         F.coalesce(is_decisive() & (F.col("winner") != lo_seat), F.lit(False)).alias("_hi_won"),
     )
     key = ["user_lo", "user_hi"]
-    p = with_previous(add_bucket(m), key, ORDER, ["battle_at"])
+    p = with_previous(add_bucket(m, width=bucket_seconds), key, ORDER, ["battle_at"])
     p = p.withColumn("_new", ~F.col("_has_prev") | ((F.col("battle_at") - F.col("prev_battle_at")) > gap))
     s = with_running_count(p, key, ORDER, "_new", "_series")
     g = s.groupBy(*key, "_series").agg(
@@ -204,9 +207,9 @@ def rematch_series(matches: DataFrame, gap: int = REMATCH_GAP) -> DataFrame:
     return g.where(F.col("n_matches") >= 2).drop("_series")
 
 
-def rating_consistency_check(matches: DataFrame) -> DataFrame:
+def rating_consistency_check(matches: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Appearances whose hidden rating does not continue from the player's previous match."""
-    a = add_bucket(appearances(matches).select("user_id", *ORDER, "rating_before", "rating_change"))
+    a = add_bucket(appearances(matches).select("user_id", *ORDER, "rating_before", "rating_change"), width=bucket_seconds)
     p = with_previous(a, ["user_id"], ORDER, ["battle_id", "rating_before", "rating_change"])
     expected = F.col("prev_rating_before") + F.col("prev_rating_change")
     return (
@@ -223,9 +226,9 @@ def rating_consistency_check(matches: DataFrame) -> DataFrame:
     )
 
 
-def player_name_history(matches: DataFrame) -> DataFrame:
+def player_name_history(matches: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Periods of each display name per player: maximal runs of one name in time order."""
-    a = add_bucket(appearances(matches).select("user_id", *ORDER, "name"))
+    a = add_bucket(appearances(matches).select("user_id", *ORDER, "name"), width=bucket_seconds)
     p = with_previous(a, ["user_id"], ORDER, ["name"])
     p = p.withColumn("_new", ~F.col("_has_prev") | ~F.col("name").eqNullSafe(F.col("prev_name")))
     s = with_running_count(p, ["user_id"], ORDER, "_new", "_period")

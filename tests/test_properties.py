@@ -76,8 +76,14 @@ def test_weekly_counts_sum_to_rows(tables):
     assert total == m.count()
 
 
-def test_flagship_reads_matches_once_without_python(tables):
+def test_flagship_plan_prunes_pushes_and_stays_in_the_jvm(tables, capsys):
     df = M.matchup_diffs(tables.replays(), tables.releases(), tables.fighters())
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("replays.parquet") <= 1 or "ReusedExchange" in plan
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    df.explain("formatted")
+    plan = capsys.readouterr().out
+    scans = [block for block in plan.split("\n\n") if "Scan parquet" in block and "replays.parquet" in block]
+    assert len(scans) == 1
+    scan = scans[0]
+    assert "In(winner, [1,2])" in scan
+    read = scan[scan.index("ReadSchema:"):].splitlines()[0]
+    assert read.count(":") == 7  # "ReadSchema:" plus six columns
+    assert "EvalPython" not in plan

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from rivalry.operators import players as P
 from rivalry.operators.sequence import add_bucket, with_previous, with_running_count
 from rivalry.schemas import STORE_COLUMNS, STORE_SCHEMA
@@ -52,11 +54,12 @@ def _appearances(rows):
     return {u: sorted(v) for u, v in out.items()}
 
 
-def test_sessions_match_brute_force(spark):
+@pytest.mark.parametrize("bucket", [60, 3600, DAY])
+def test_sessions_match_brute_force(spark, bucket):
     rows = _history()
     got = sorted(
         (r.user_id, r.start_at, r.end_at, r.n_games)
-        for r in P.player_sessions(spark.createDataFrame(rows, STORE_SCHEMA)).collect()
+        for r in P.player_sessions(spark.createDataFrame(rows, STORE_SCHEMA), bucket_seconds=bucket).collect()
     )
     exp = []
     for u, apps in _appearances(rows).items():
@@ -73,9 +76,11 @@ def test_sessions_match_brute_force(spark):
     assert got == sorted(exp)
 
 
-def test_streaks_match_brute_force(spark):
+@pytest.mark.parametrize("bucket", [60, DAY])
+def test_streaks_match_brute_force(spark, bucket):
     rows = _history(seed=9)
-    got = {r.user_id: (r.streak, r.start_at, r.end_at) for r in P.longest_win_streak(spark.createDataFrame(rows, STORE_SCHEMA)).collect()}
+    df = spark.createDataFrame(rows, STORE_SCHEMA)
+    got = {r.user_id: (r.streak, r.start_at, r.end_at) for r in P.longest_win_streak(df, bucket_seconds=bucket).collect()}
     for u, apps in _appearances(rows).items():
         best, run = (0, None, None), []
         for t, _, won, *_ in apps + [(None, None, False, None, None, None)]:
