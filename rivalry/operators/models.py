@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from rivalry.operators import matchups as M
 from rivalry.operators.dims import bounded_broadcast
 from rivalry.operators.qualify import qualify_matches
-from rivalry.session import checkpoint_root
+from rivalry.session import materialize
 
 ERA = M.ERA
 GRADIENT_TOLERANCE = 1e-8
@@ -49,16 +49,6 @@ def _ship_by_value() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and cut its lineage.
-
-    Iterative trainers pass over their input many times; without this every
-    pass would recompute the input from the match scan.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 # --- Bradley-Terry strengths -------------------------------------------------
 
 def _trim_unbeaten(wins: np.ndarray) -> np.ndarray:
@@ -273,7 +263,7 @@ def character_style_clusters(diffs: DataFrame, names: list[str], k: int = 4, see
     wide = all_time.groupBy("chara_name").pivot("chara_name_opp", names).agg(F.first("matchup_diff"))
     wide = wide.fillna(0.0, subset=names)
     counts = all_time.groupBy("chara_name").agg(F.count(F.lit(1)).alias("n_opponents"))
-    vec = _materialize(VectorAssembler(inputCols=names, outputCol="profile").transform(wide))
+    vec = materialize(VectorAssembler(inputCols=names, outputCol="profile").transform(wide))
     model = KMeans(k=k, seed=seed, featuresCol="profile", predictionCol="cluster").fit(vec)
     return (
         model.transform(vec)
@@ -316,7 +306,7 @@ def win_probability_model(matches: DataFrame, ranked_type: int = 2) -> DataFrame
         outputCol="features",
     )
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    train = _materialize(rows.where(~F.col("held_out")))
+    train = materialize(rows.where(~F.col("held_out")))
     model = Pipeline(stages=[enc, asm, lr]).fit(train)
     scored = model.transform(rows.where(F.col("held_out")))
     prob = vector_to_array(F.col("probability"))[1]

@@ -19,6 +19,7 @@ from rivalry.functions.rates import centered_rate
 from rivalry.operators.dims import bounded_broadcast
 from rivalry.operators.qualify import is_decisive
 from rivalry.operators.sequence import DAY, add_bucket, with_previous, with_running_count
+from rivalry.session import materialize
 
 SESSION_GAP = 1800
 REMATCH_GAP = 600
@@ -144,8 +145,8 @@ def top_players_by_wins(qualified: DataFrame, k: int = 100) -> DataFrame:
 
 def player_sessions(matches: DataFrame, gap: int = SESSION_GAP, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Sessions per player: a gap of more than ``gap`` seconds starts a new one."""
-    a = add_bucket(appearances(matches).select("user_id", *ORDER, "won", "lost"), width=bucket_seconds)
-    p = with_previous(a, ["user_id"], ORDER, ["battle_at"])
+    a = materialize(add_bucket(appearances(matches).select("user_id", *ORDER, "won", "lost"), width=bucket_seconds))
+    p = materialize(with_previous(a, ["user_id"], ORDER, ["battle_at"]))
     p = p.withColumn("_new", ~F.col("_has_prev") | ((F.col("battle_at") - F.col("prev_battle_at")) > gap))
     s = with_running_count(p, ["user_id"], ORDER, "_new", "_session")
     return s.groupBy("user_id", "_session").agg(
@@ -159,7 +160,7 @@ def player_sessions(matches: DataFrame, gap: int = SESSION_GAP, bucket_seconds:
 
 def longest_win_streak(matches: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Each player's longest run of consecutive wins, and when the earliest such run happened."""
-    a = add_bucket(appearances(matches).select("user_id", *ORDER, "won"), width=bucket_seconds)
+    a = materialize(add_bucket(appearances(matches).select("user_id", *ORDER, "won"), width=bucket_seconds))
     a = a.withColumn("_breaks", ~F.col("won"))
     runs = with_running_count(a, ["user_id"], ORDER, "_breaks", "_run")
     streaks = (
@@ -194,7 +195,7 @@ def rematch_series(matches: DataFrame, gap: int = REMATCH_GAP, bucket_seconds: i
         F.coalesce(is_decisive() & (F.col("winner") != lo_seat), F.lit(False)).alias("_hi_won"),
     )
     key = ["user_lo", "user_hi"]
-    p = with_previous(add_bucket(m, width=bucket_seconds), key, ORDER, ["battle_at"])
+    p = materialize(with_previous(materialize(add_bucket(m, width=bucket_seconds)), key, ORDER, ["battle_at"]))
     p = p.withColumn("_new", ~F.col("_has_prev") | ((F.col("battle_at") - F.col("prev_battle_at")) > gap))
     s = with_running_count(p, key, ORDER, "_new", "_series")
     g = s.groupBy(*key, "_series").agg(
@@ -209,7 +210,9 @@ def rematch_series(matches: DataFrame, gap: int = REMATCH_GAP, bucket_seconds: i
 
 def rating_consistency_check(matches: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Appearances whose hidden rating does not continue from the player's previous match."""
-    a = add_bucket(appearances(matches).select("user_id", *ORDER, "rating_before", "rating_change"), width=bucket_seconds)
+    a = materialize(
+        add_bucket(appearances(matches).select("user_id", *ORDER, "rating_before", "rating_change"), width=bucket_seconds)
+    )
     p = with_previous(a, ["user_id"], ORDER, ["battle_id", "rating_before", "rating_change"])
     expected = F.col("prev_rating_before") + F.col("prev_rating_change")
     return (
@@ -228,8 +231,8 @@ def rating_consistency_check(matches: DataFrame, bucket_seconds: int = BUCKET_SE
 
 def player_name_history(matches: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Periods of each display name per player: maximal runs of one name in time order."""
-    a = add_bucket(appearances(matches).select("user_id", *ORDER, "name"), width=bucket_seconds)
-    p = with_previous(a, ["user_id"], ORDER, ["name"])
+    a = materialize(add_bucket(appearances(matches).select("user_id", *ORDER, "name"), width=bucket_seconds))
+    p = materialize(with_previous(a, ["user_id"], ORDER, ["name"]))
     p = p.withColumn("_new", ~F.col("_has_prev") | ~F.col("name").eqNullSafe(F.col("prev_name")))
     s = with_running_count(p, ["user_id"], ORDER, "_new", "_period")
     periods = s.groupBy("user_id", "_period").agg(

@@ -50,3 +50,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/rivalry/{job}-{uuid.uuid4().hex[:12]}"
 
+
+def materialize(df):
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    Used where a plan reads one expensive intermediate more than once
+    (branches of an ordered scan, passes of an iterative trainer): the
+    intermediate is computed once, in one job, and a lost executor re-reads
+    the written files instead of recomputing them from the match scan.
+    Reading back prunes columns like any Parquet scan.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
