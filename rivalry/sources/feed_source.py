@@ -176,3 +176,16 @@ def register(spark) -> None:
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(FeedPagesSource)
+
+
+def read_pages(spark, path: str, start: int | None = None, end: int | None = None, **options):
+    """Batch read of the fetches with ``start < cursor <= end``, one partition per cursor range."""
+    register(spark)
+    reader = spark.read.format("feedpages").option("path", path)
+    if start is not None:
+        reader = reader.option("start", str(start))
+    if end is not None:
+        reader = reader.option("until", str(end))
+    for k, v in options.items():
+        reader = reader.option(k, str(v))
+    return reader.load()

@@ -34,6 +34,14 @@ def write_matches(
     )
 
 
+def append_batches(*batches: DataFrame) -> DataFrame:
+    """Union same-schema batches by column name, keeping every row (duplicates too)."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b)
+    return out
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace a result table (optionally split into one folder per key value)."""
     w = df.write.mode("overwrite").option("compression", "zstd")

@@ -167,3 +167,25 @@ def test_pivot_cells_equal_long_rows(golden):
     }
     long = {(r.significant_version, r.chara_name, r.chara_name_opp): r.n_games for r in diffs.collect()}
     assert cells == long
+
+
+def test_volume_grid_shows_mirrors_as_values(golden):
+    diffs = M.matchup_diffs(*golden).where(F.col("significant_version") == "100")
+    states = {(r.row_name, r.col_name): r.state for r in R.dense_grid(diffs, hide_mirrors=False).collect()}
+    assert states[("A", "A")] == "value" and states[("B", "B")] == "missing"
+
+
+def test_cell_styles(golden):
+    diffs = M.matchup_diffs(*golden)
+    assert "summary" in R.heatmap_cells(diffs, "diff").columns
+    vol = {(r.significant_version, r.chara_name, r.chara_name_opp): r.color for r in R.heatmap_cells(diffs, "volume").collect()}
+    assert vol[(None, "A", "B")] == "#0000ff"  # the scope's largest count
+    assert vol[(None, "A", "A")] == "#aaaaff"  # 2 of 6 games
+
+
+def test_append_batches_keeps_duplicates(spark):
+    from rivalry.sources.store import append_batches
+
+    a = spark.createDataFrame([(1, "x")], "page long, battle_id string")
+    b = spark.createDataFrame([("x", 1), ("y", 2)], "battle_id string, page long")
+    assert sorted(tuple(r) for r in append_batches(a, b, a).collect()) == [(1, "x"), (1, "x"), (1, "x"), (2, "y")]

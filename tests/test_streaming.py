@@ -61,3 +61,14 @@ def test_health_stream_counts(spark, tmp_path, feed_path):
     result = S.feed_health_stream(spark, feed_path, str(tmp_path / "h"), str(tmp_path / "ck"))
     r = result.first()
     assert (r.n_fetches, r.n_failed, r.n_records) == (6, 1, 8)
+
+
+def test_batch_source_reads_cursor_ranges(spark, feed_path):
+    from rivalry.sources.feed_source import read_pages
+
+    direct = sorted(tuple(r) for r in spark.read.parquet(feed_path).select("fetch_id", "cursor", "status").collect())
+    whole = read_pages(spark, feed_path, cursorsPerPartition=1)
+    assert whole.rdd.getNumPartitions() >= 4
+    assert sorted(tuple(r) for r in whole.select("fetch_id", "cursor", "status").collect()) == direct
+    part = read_pages(spark, feed_path, start=700, end=2100)
+    assert sorted(r.cursor for r in part.collect()) == [1400, 2100, 2100]
