@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query over the same Parquet tables."""
+"""Compare a Spark result with a DuckDB query stating the expected rows over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ SQL_DIR = Path(__file__).resolve().parents[1] / "rivalry" / "jobs"
 TABLES = ["replays", "releases", "fighters", "tiers", "feed_pages"]
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 

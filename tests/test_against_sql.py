@@ -1,4 +1,4 @@
-"""Every query with a reference SQL file gives the same rows as DuckDB running it."""
+"""Every query with an expected-result SQL file gives the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pkgutil
 import pytest
 
 import rivalry.jobs
-from tests.oracle import SQL_DIR, assert_same, duckdb_result, reference_sql
+from tests.sql_check import SQL_DIR, assert_same, duckdb_result, expected_sql
 
 
 def _jobs() -> dict:
@@ -33,10 +33,10 @@ def test_every_sql_file_has_a_job():
 @pytest.mark.parametrize("name", NAMES)
 def test_small_tables(spark, small_dir, name):
     got = JOBS[name](spark, small_dir).toPandas()
-    assert_same(got, duckdb_result(small_dir, reference_sql(name)))
+    assert_same(got, duckdb_result(small_dir, expected_sql(name)))
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_odd_tables(spark, odd_dir, name):
     got = JOBS[name](spark, odd_dir).toPandas()
-    assert_same(got, duckdb_result(odd_dir, reference_sql(name)))
+    assert_same(got, duckdb_result(odd_dir, expected_sql(name)))

@@ -154,3 +154,23 @@ def test_plan_and_resume_cursors(spark):
     assert feed.latest_page(empty).first().latest_page is None
     zero = spark.createDataFrame([(1, "a", -700)], "battle_at long, battle_id string, page long")
     assert [r.cursor for r in feed.plan_pages(spark, zero, 2100).collect()] == [0, 700, 1400]
+
+
+def test_store_round_trip_caps_rows_per_file(spark, small_dir, tmp_path):
+    import pyarrow.parquet as pq
+
+    from rivalry.plans.ingest import compact_store
+    from rivalry.sources.store import write_matches
+
+    src = scan_matches(spark, f"{small_dir}/replays.parquet")
+    out = str(tmp_path / "store")
+    write_matches(src, out, rows_per_file=200)
+    back = scan_matches(spark, out)
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+    files = [f for f in (tmp_path / "store").iterdir() if f.suffix == ".parquet"]
+    assert files and all(pq.ParquetFile(f).metadata.num_rows <= 200 for f in files)
+    assert all(pq.ParquetFile(f).metadata.row_group(0).column(0).compression == "ZSTD" for f in files)
+    compacted = compact_store(spark, out, str(tmp_path / "compact"), rows_per_file=1000)
+    assert compacted.exceptAll(src).count() == 0 and src.exceptAll(compacted).count() == 0
+    n_files = len([f for f in (tmp_path / "compact").iterdir() if f.suffix == ".parquet"])
+    assert n_files == -(-src.count() // 1000)
