@@ -189,3 +189,25 @@ def test_append_batches_keeps_duplicates(spark):
     a = spark.createDataFrame([(1, "x")], "page long, battle_id string")
     b = spark.createDataFrame([("x", 1), ("y", 2)], "battle_id string, page long")
     assert sorted(tuple(r) for r in append_batches(a, b, a).collect()) == [(1, "x"), (1, "x"), (1, "x"), (2, "y")]
+
+
+def test_nightly_run_side_tables(spark, small_dir, tmp_path):
+    from rivalry.operators.qualify import qualify_matches as qualify
+    from rivalry.plans import aggregate as A
+    from rivalry.sources.tables import Tables
+
+    t = Tables(spark, small_dir)
+    out = str(tmp_path / "nightly")
+    table = A.aggregate_run(spark, t.path("replays"), t.path("releases"), t.path("fighters"), out)
+    paths = A.outputs_under(out)
+    weekly = spark.read.parquet(paths.weekly_volume)
+    era = spark.read.parquet(paths.era_volume)
+    expected_weekly = V.weekly_volume(t.replays())
+    expected_era = V.era_volume(qualify(t.replays(), t.releases()))
+    assert weekly.exceptAll(expected_weekly).count() == 0 and expected_weekly.exceptAll(weekly).count() == 0
+    assert era.exceptAll(expected_era).count() == 0 and expected_era.exceptAll(era).count() == 0
+    flagship = M.matchup_diffs(t.replays(), t.releases(), t.fighters())
+    first = sorted((tuple(r) for r in table.collect()), key=repr)
+    assert len(first) == flagship.count()
+    again = A.aggregate_run(spark, t.path("replays"), t.path("releases"), t.path("fighters"), out)
+    assert sorted((tuple(r) for r in again.collect()), key=repr) == first
