@@ -99,6 +99,40 @@ def test_heavy_players_exact(tables):
     assert all(exact[u] >= 0.005 * n and got[u] >= exact[u] for u in got)
 
 
+def test_heavy_players_with_overflowing_sketch(spark):
+    # Made-up seats: user 7 holds a third of all seats, users 8 and 9 a few
+    # percent each, and thousands of light users overflow a 64-player sketch
+    # in every one of 24 partitions, so estimates carry real overcount.
+    n_rows = 60_000
+    base = spark.range(0, n_rows, numPartitions=24)
+    heavy = (
+        F.when(F.col("id") % 3 == 0, F.lit(7))
+        .when(F.col("id") % 25 == 1, F.lit(8))
+        .when((F.col("id") % 40 == 2) & (F.col("id") > n_rows // 2), F.lit(9))
+        .otherwise(F.pmod(F.xxhash64("id"), F.lit(5000)) + 100)
+    )
+    m = base.select(
+        heavy.alias("p1_user_id"),
+        F.when(F.col("id") % 11 == 0, F.lit(None)).otherwise(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(5000)) + 100)
+        .cast("long").alias("p2_user_id"),
+    )
+    s = seats(m, "user_id").where(F.col("user_id").isNotNull())
+    n = s.count()
+    exact = {r.user_id: r.c for r in s.groupBy("user_id").agg(F.count("*").alias("c")).collect()}
+    tracked, share = 64, 0.12
+    eps = Ap.SKETCH_ERROR / tracked
+    got = {r.user_id: r.n_seats for r in Ap.approx_heavy_players(m, share=share, tracked=tracked, fanin=4).collect()}
+    assert 7 in got
+    assert {u for u, c in exact.items() if c >= share * n} <= set(got)
+    assert all(exact[u] <= got[u] <= exact[u] + eps * n for u in got)
+    assert all(exact[u] >= (share - eps) * n for u in got)
+
+
+def test_heavy_players_rejects_too_small_sketch(tables):
+    with pytest.raises(ValueError):
+        Ap.approx_heavy_players(tables.replays(), share=0.01, tracked=500)
+
+
 def test_sample_preview_scales_counts(tables):
     full = In.sampled_matchup_preview(tables.replays(), tables.releases(), tables.fighters(), fraction=1.0)
     ref = M.matchup_global(tables.replays(), tables.releases(), tables.fighters())
