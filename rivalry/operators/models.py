@@ -219,7 +219,10 @@ def matchup_bootstrap_interval(
     same scoring as the point estimate.
     """
     _ship_by_value()
-    counts = M.outcome_counts(qualify_matches(matches, releases))
+    # The count table is bounded by eras x characters^2 whatever the store
+    # size and is read by several branches below: write it once instead of
+    # re-deriving it from the match scan per branch.
+    counts = materialize(M.outcome_counts(qualify_matches(matches, releases)))
     reps = counts.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
     u = _uniform(seed, "replicate", ERA, "p1_chara_id", "p2_chara_id", "winner")
     reps = reps.withColumn("n", _poisson_quantile(F.col("n").cast("double"), u)).where(F.col("n") > 0)

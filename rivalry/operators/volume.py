@@ -64,6 +64,8 @@ def late_arrival_report(matches: DataFrame, step: int = PAGE_STEP) -> DataFrame:
     """How many pages after its match time each row was stored."""
     lag = F.floor((F.col("page") - F.col("battle_at")) / F.lit(step)).cast("long")
     g = matches.groupBy(lag.alias("lag_pages")).agg(_count("n_rows"))
+    # One row per distinct lag, bounded by the store's time span over the page
+    # step (about 45k rows per year), not by its row count.
     return g.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy()))
 
 
