@@ -9,6 +9,7 @@ from rivalry.operators import insights as In
 from rivalry.operators import matchups as M
 from rivalry.operators import models as Mo
 from rivalry.operators.qualify import qualify_matches
+from rivalry.session import materialize
 from rivalry.sources.tables import Tables
 
 PROFILE_NAME_LIMIT = 1000
@@ -27,7 +28,9 @@ def matchup_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 def matchup_era_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change of each matchup from one era to the next."""
     t = Tables(spark, tables_dir)
-    return In.matchup_era_shift(_diffs(t), t.releases())
+    # Both sides of the era chain read the scores: stage them (scopes x
+    # characters^2 rows) so the store is scanned once.
+    return In.matchup_era_shift(materialize(_diffs(t)), t.releases())
 
 
 def character_tier_list(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from rivalry.operators import matchups as M
 from rivalry.operators import report as R
 from rivalry.plans import aggregate as A
 from rivalry.plans import report as P
-from rivalry.session import run_folder
+from rivalry.session import materialize, run_folder
 from rivalry.sources.tables import Tables
 
 # The character dimension bounds the pivot's column count.
@@ -52,7 +52,9 @@ def matrix_axis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dense_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full square per scope with each cell's state."""
-    return R.dense_grid(_diffs(Tables(spark, tables_dir)))
+    # The axis (twice) and the cells all read the scores: stage them
+    # (scopes x characters^2 rows) so the store is scanned once.
+    return R.dense_grid(materialize(_diffs(Tables(spark, tables_dir))))
 
 
 def _fighter_names(t: Tables) -> list[str]:

@@ -174,14 +174,17 @@ def daily_active_players(matches: DataFrame) -> DataFrame:
     """Exact distinct players per UTC day, and how many of them played their first day.
 
     Seats are reduced to distinct ``(user, day)`` first, so a very active
-    player contributes at most one row per day to everything after.
+    player contributes at most one row per day to everything after; each
+    user's first day is a window minimum over those rows, so the store is
+    read once.
     """
     s = seats(matches, "user_id", extra=[utc_date("battle_at").alias("day")])
     user_days = s.where(F.col("user_id").isNotNull()).select("user_id", "day").distinct()
-    per_day = user_days.groupBy("day").agg(_count("n_players"))
-    firsts = user_days.groupBy("user_id").agg(F.min("day").alias("day")).groupBy("day").agg(_count("n_new"))
-    return per_day.join(firsts, "day", "left").select(
-        "day", "n_players", F.coalesce(F.col("n_new"), F.lit(0).cast("long")).alias("n_new")
+    first = F.min("day").over(Window.partitionBy("user_id"))
+    return (
+        user_days.select("day", (F.col("day") == first).alias("_first"))
+        .groupBy("day")
+        .agg(_count("n_players"), F.count_if("_first").alias("n_new"))
     )
 
 
