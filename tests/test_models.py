@@ -89,8 +89,9 @@ def test_quantiles_are_observed_values(tables):
     assert all(r.value in observed for r in q.collect())
 
 
-def test_heavy_players_exact(tables):
-    m = tables.replays()
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_heavy_players_exact(spark, request, folder):
+    m = Tables(spark, request.getfixturevalue(folder)).replays()
     s = seats(m, "user_id").where(F.col("user_id").isNotNull())
     n = s.count()
     exact = {r.user_id: r.c for r in s.groupBy("user_id").agg(F.count("*").alias("c")).collect()}
