@@ -19,7 +19,8 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     else:
         both = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    least = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+    # Written, so that the join below is free to split the neighbours of a node that has very many.
+    least = materialize(both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low")))
     near = both.where(F.col("v") > F.col("u")) if large else both
     linked = near.join(least, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
     if not large:

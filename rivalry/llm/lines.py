@@ -22,6 +22,8 @@ _U = np.uint64
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[ord("A") : ord("Z") + 1] += 32
 FILTER_BITS = 24
+#: Bytes of a shingle; one starts at every character.
+WIDTH = 8
 
 
 class Lines:
@@ -38,41 +40,67 @@ class Lines:
         self.filled = seen[self.ends] > seen[self.starts]
         self.keys = np.where(self.filled, self.hash(self.starts, self.ends) | _U(1), _U(0)).view(np.int64)
 
-    def shingles(self, chosen: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Sorted ``line << 40 | shingle hash`` of the chosen lines, and each chosen line's bounds in it."""
-        chars = np.r_[np.flatnonzero((self.data & 0xC0) != 0x80), len(self.data)]
-        first, end = np.searchsorted(chars, self.starts[chosen]), np.searchsorted(chars, self.ends[chosen])
-        counts = np.maximum(end - first - width + 1, 1)
-        bounds = np.r_[0, np.cumsum(counts)]
+    def shingles(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place in ``chosen`` and hash of every shingle of the chosen lines."""
+        starts, sizes = self.starts[chosen], (self.ends - self.starts)[chosen]
+        counts = np.maximum(sizes - WIDTH + 1, 0)
         line = np.repeat(np.arange(len(chosen)), counts)
-        start = np.arange(len(line)) - bounds[line] + first[line]
-        value = self.hash(chars[start], chars[np.minimum(start + width, end[line])])
-        key = (line.astype(_U) << _U(40)) | (value >> _U(24))
-        key.sort()
-        return key, bounds
+        at = np.arange(len(line)) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+        inside = (self.data[at] & 0xC0) == 0x80
+        if inside.any():
+            line, at = line[~inside], at[~inside]
+        padded = np.r_[self.data, np.zeros(WIDTH, np.uint8)]
+        windows = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
+        short = np.flatnonzero(counts == 0)
+        return np.r_[line, short], mix(np.r_[windows[at], self.keys[chosen[short]].view(_U)])
 
 
-def sketch_lines(lines: Lines, chosen: np.ndarray, width: int, bands: int, rows: int) -> np.ndarray:
+def sketch_lines(lines: Lines, chosen: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """One bucket per band of every chosen line (one-permutation MinHash, empty bins filled from the next)."""
-    size = 1 << (bands * rows - 1).bit_length()
-    key, _ = lines.shingles(chosen, width)
-    bins = key >> _U(40 - size.bit_length() + 1)
-    lowest = np.flatnonzero(np.r_[True, bins[1:] != bins[:-1]][: len(key)])
-    sketch = np.zeros(len(chosen) * size, _U)
-    sketch[bins[lowest].astype(np.int64)] = mix(key[lowest] & _U((1 << 40) - 1)) | _U(1)
-    sketch = sketch.reshape(-1, size)
+    bits = (bands * rows - 1).bit_length()
+    line, value = lines.shingles(chosen)
+    empty = _U(2**64 - 1)
+    sketch = np.full(len(chosen) << bits, empty, _U)
+    np.minimum.at(sketch, (line << bits) + (value >> _U(64 - bits)).astype(np.int64), value)
+    sketch = sketch.reshape(-1, 1 << bits)
     source = sketch.copy()
-    for step in range(1, size):
-        empty = sketch == 0
-        if not empty.any():
+    for step in range(1, 1 << bits):
+        missing = sketch == empty
+        if not missing.any():
             break
-        sketch[empty] = np.roll(source, -step, axis=1)[empty]
+        sketch[missing] = np.roll(source, -step, axis=1)[missing]
     value = np.broadcast_to(np.arange(bands, dtype=_U), (len(chosen), bands))
     for k in range(rows):
         value = mix(value * _U(0x9E3779B97F4A7C15) + sketch[:, k * bands : (k + 1) * bands])
     return value.view(np.int64)
 
 
+def line_similarity(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """Jaccard similarity of the shingle sets of two columns of lines."""
+    found = []
+    for column in (a, b):
+        batch = pa.RecordBatch.from_arrays([column], ["text"])
+        (_, _, data, ends), = text_blocks(batch, "text", 1 << 40)
+        line, value = Lines(data, ends).shingles(np.arange(len(column)))
+        found.append(np.unique((line.astype(_U) << _U(48)) | (value >> _U(16))))
+    every = np.sort(np.concatenate(found))
+    twice = every[1:][every[1:] == every[:-1]]
+    common, total = (np.bincount((x >> _U(48)).astype(np.int64), minlength=len(a)) for x in (twice, every))
+    return common / np.maximum(total - common, 1)
+
+
+def similar_lines(both: DataFrame, similarity: float) -> DataFrame:
+    """The rows whose lines ``a`` and ``b`` have at least the given similarity."""
+
+    def compare(batch: pa.RecordBatch):
+        for first in range(0, len(batch), 2000):
+            part = batch.slice(first, 2000)
+            alike = pa.array(line_similarity(part.column("a"), part.column("b")) >= similarity)
+            yield {c: part.column(c).filter(alike) for c in ("u", "v")}
+
+    return map_arrow(both.select("u", "v", "a", "b"), compare, "u long, v long")
+
+
 def _member_filter(pairs: DataFrame) -> np.ndarray:
     """A fixed number of bits, one of them set for each line in a pair: most other lines need no comparison."""
     bit = F.pmod("line", F.lit(1 << FILTER_BITS))
@@ -85,12 +113,11 @@ def _member_filter(pairs: DataFrame) -> np.ndarray:
     return np.unpackbits(bits.view(np.uint8), bitorder="little").astype(bool)
 
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 8, bands: int = 8, rows: int = 3) -> DataFrame:
+def repeated_lines(docs: DataFrame, similarity: float = 0.8, bands: int = 8, rows: int = 3) -> DataFrame:
     """``key, drop``: for each row key of ``docs`` that loses lines, their numbers from 0.
 
     Lines are compared without regard to ASCII case.  Lines without words are
-    never dropped.  Lines shorter than ``width`` characters only match equal
-    ones.  Rows with the same ``doc_id`` and text are one document.
+    never dropped.  Lines shorter than a shingle only match equal ones.  Rows with the same ``doc_id`` and text are one document.
     """
     rows_in = docs.select(row_key("doc_id", "text").alias("key"), "doc_id", "text")
 
@@ -99,7 +126,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 8, ban
             lines = Lines(data, ends)
             _, chosen = np.unique(lines.keys, return_index=True)
             chosen = np.sort(chosen[lines.filled[chosen]])
-            buckets = sketch_lines(lines, chosen, width, bands, rows).reshape(-1)
+            buckets = sketch_lines(lines, chosen, bands, rows).reshape(-1)
             bounds = np.searchsorted(chosen, lines.of_text)
             span = slice(first, last)
             yield {
@@ -119,30 +146,27 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 8, ban
     pairs = materialize(candidate_pairs(map_arrow(sketched.select("members", "buckets"), flatten, "bucket long, member long")))
     wanted = _member_filter(pairs)
 
-    def sets(batch: pa.RecordBatch):
+    def texts(batch: pa.RecordBatch):
         for _, _, data, ends in text_blocks(batch, "text"):
             lines = Lines(data, ends)
             chosen = np.flatnonzero(lines.filled & wanted[lines.keys & ((1 << FILTER_BITS) - 1)])
             _, once = np.unique(lines.keys[chosen], return_index=True)
             chosen = chosen[once]
-            if len(chosen):
-                key, _ = lines.shingles(chosen, width)
-                key = key[np.r_[True, key[1:] != key[:-1]]]
-                bounds = np.searchsorted(key, np.arange(len(chosen) + 1, dtype=_U) << _U(40))
-                yield {"member": lines.keys[chosen], "items": lists((key & _U(0xFFFFFFFF)).astype(np.uint32).view(np.int32), bounds)}
+            raw = lines.data.tobytes()
+            yield {"member": lines.keys[chosen], "items": [raw[a:b] for a, b in zip(lines.starts[chosen], lines.ends[chosen])]}
 
-    found = map_arrow(rows_in.select("text"), sets, "member long, items array<int>")
+    found = map_arrow(rows_in.select("text"), texts, "member long, items binary")
     items = materialize(found.groupBy("member").agg(F.first("items").alias("items")))
-    classes = connected_components(verified_links(pairs, items, similarity))
+    classes = connected_components(verified_links(pairs, items, similarity, similar_lines))
 
-    places = sketched.select("key", "doc_id", F.posexplode("lines").alias("line", "member")).where("member <> 0").distinct()
+    places = sketched.select("key", "doc_id", F.posexplode("lines").alias("line", "member")).where("member <> 0")
     named = places.join(classes, F.col("member") == F.col("node"), "left").select(
         "key", F.coalesce("component", "member").alias("component"), F.struct(F.col("doc_id").isNull(), "doc_id", "key", "line").alias("place")
     )
-    kept = named.groupBy("component").agg(F.min("place").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
+    kept = materialize(named.groupBy("component").agg(F.min("place").alias("kept"), F.count("*").alias("n")).where("n > 1"))
     return (
         named.join(kept, "component").where("place <> kept")
-        .groupBy("key").agg(F.collect_list("place.line").alias("drop"))
+        .groupBy("key").agg(F.collect_set("place.line").alias("drop"))
     )
 
 

@@ -125,7 +125,7 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int =
     """
     sketches = materialize(sketch_documents(docs.select(text_key_of("text").alias("member"), "text"), width, bands, rows))
     buckets = sketches.select("member", F.explode("buckets").alias("bucket"))
-    pairs = candidate_pairs(buckets)
+    pairs = materialize(candidate_pairs(buckets))
     sets = sketches.groupBy("member").agg(F.first("items").alias("items"))
     links = verified_links(pairs, sets, similarity)
     return connected_components(links).select(F.col("node").alias("text_key"), F.col("component").alias("class_key"))

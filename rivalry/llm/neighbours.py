@@ -10,7 +10,7 @@ member is left out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -69,22 +69,29 @@ def candidate_pairs(buckets: DataFrame) -> DataFrame:
     return pairs.groupBy(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).agg(F.max("first").alias("first"))
 
 
-def verified_links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``(u, v)`` whose sets have at least the given Jaccard similarity.
+def similar_sets(both: DataFrame, similarity: float) -> DataFrame:
+    """The rows whose arrays ``a`` and ``b`` (without repeats) have at least the given Jaccard similarity."""
+    # Sizes bound the similarity from above, so most unequal pairs are settled without looking at the items.
+    few, many = F.least(F.size("a"), F.size("b")), F.greatest(F.size("a"), F.size("b"))
+    common = F.size(F.array_intersect("a", "b"))
+    return both.where((few >= similarity * many) & (common >= similarity * (F.size("a") + F.size("b") - common)))
 
-    ``sets`` holds ``member`` and ``items``, an array without repeats, once per
-    member.  Pairs with first members are compared first; a pair of neighbours
-    that both proved similar to the same first member needs no comparison.
+
+def verified_links(
+    pairs: DataFrame, sets: DataFrame, similarity: float, similar: Callable[[DataFrame, float], DataFrame] = similar_sets
+) -> DataFrame:
+    """Pairs ``(u, v)`` of a written table whose members have at least the given similarity.
+
+    ``sets`` holds ``member`` and ``items``, what ``similar`` compares, once
+    per member.  Pairs with first members are compared first; a pair of
+    neighbours that both proved similar to the same first member needs no
+    comparison.
     """
-    pairs = materialize(pairs)
 
     def compare(some: DataFrame) -> DataFrame:
         left = some.join(sets.select(F.col("member").alias("u"), F.col("items").alias("a")), "u")
         both = left.join(sets.select(F.col("member").alias("v"), F.col("items").alias("b")), "v")
-        # Sizes bound the similarity from above, so most unequal pairs are settled without looking at the items.
-        few, many = F.least(F.size("a"), F.size("b")), F.greatest(F.size("a"), F.size("b"))
-        common = F.size(F.array_intersect("a", "b"))
-        return both.where((few >= similarity * many) & (common >= similarity * (F.size("a") + F.size("b") - common))).select("u", "v")
+        return similar(both, similarity).select("u", "v")
 
     direct = materialize(compare(pairs.where("first")))
     head = direct.groupBy(F.col("v").alias("member")).agg(F.min("u").alias("head"))
