@@ -43,6 +43,7 @@ def codes_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     code = np.zeros(len(symbols), np.uint32)
     for k in range(ORDER):
         code[ORDER - 1 :] |= symbols[ORDER - 1 - k : len(symbols) - k] << np.uint32(5 * k)
+    code[(bounds[:-1, None] + np.arange(ORDER - 1)).reshape(-1)] = 0  # would reach into the text before
     return code, bounds
 
 
