@@ -82,7 +82,8 @@ def line_similarity(a: pa.Array, b: pa.Array) -> np.ndarray:
         batch = pa.RecordBatch.from_arrays([column], ["text"])
         (_, _, data, ends), = text_blocks(batch, "text", 1 << 40)
         line, value = Lines(data, ends).shingles(np.arange(len(column)))
-        found.append(np.unique((line.astype(_U) << _U(48)) | (value >> _U(16))))
+        keys = np.sort((line.astype(_U) << _U(48)) | (value >> _U(16)))  # far faster than np.unique
+        found.append(keys[np.r_[True, keys[1:] != keys[:-1]]])
     every = np.sort(np.concatenate(found))
     twice = every[1:][every[1:] == every[:-1]]
     common, total = (np.bincount((x >> _U(48)).astype(np.int64), minlength=len(a)) for x in (twice, every))
