@@ -149,7 +149,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
         rows.join(classes, "text_key", "left").select("doc_id", "row", F.coalesce("class_key", "text_key").alias("class_key"))
     )
     best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("best")
-    named = keyed.groupBy("class_key").agg(best, F.count("*").alias("class_size"))
+    # Written, so that the join below is free to split a class that has very many rows.
+    named = materialize(keyed.groupBy("class_key").agg(best, F.count("*").alias("class_size")))
     return keyed.join(named, "class_key").select(
         "doc_id", F.col("best.doc_id").alias("class_id"), "class_size", (F.col("row") == F.col("best.row")).alias("representative")
     )
