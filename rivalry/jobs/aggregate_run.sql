@@ -1,8 +1,8 @@
 -- The matchup table the nightly aggregation stores.
 WITH eras AS (
   SELECT game_version, significant_rank,
-         last_value(CASE WHEN significant_balance_update THEN CAST(game_version AS VARCHAR) END IGNORE NULLS)
-           OVER (ORDER BY release_date, game_version ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         CAST((max(CASE WHEN significant_balance_update AND release_date IS NOT NULL THEN {'day': release_date, 'version': game_version} END)
+           OVER (ORDER BY release_date NULLS FIRST RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)).version AS VARCHAR)
            AS significant_version
   FROM releases
 ),

@@ -5,7 +5,7 @@ WITH seat_rows AS (
   SELECT battle_at, winner, 2, p2_chara_id, p2_rank, p2_user_id FROM replays
 ),
 ud AS (SELECT DISTINCT user_id, DATE '1970-01-01' + CAST(floor(battle_at / 86400) AS INTEGER) AS day
-       FROM seat_rows WHERE user_id IS NOT NULL),
-firsts AS (SELECT user_id, min(day) AS day FROM ud GROUP BY user_id)
-SELECT ud.day, count(*) AS n_players, count(*) FILTER (WHERE f.day = ud.day) AS n_new
-FROM ud JOIN firsts f USING (user_id) GROUP BY ud.day
+       FROM seat_rows),
+firsts AS (SELECT user_id, min(day) AS day FROM ud WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT ud.day, count(ud.user_id) AS n_players, count(*) FILTER (WHERE f.day = ud.day) AS n_new
+FROM ud LEFT JOIN firsts f USING (user_id) GROUP BY ud.day

@@ -12,7 +12,6 @@ from rivalry.operators.qualify import qualify_matches
 from rivalry.session import materialize
 from rivalry.sources.tables import Tables
 
-PROFILE_NAME_LIMIT = 1000
 
 
 def _diffs(t: Tables) -> DataFrame:
@@ -87,9 +86,7 @@ def matchup_bootstrap_interval(spark: SparkSession, tables_dir: str) -> DataFram
 def character_style_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Characters grouped by matchup profile."""
     t = Tables(spark, tables_dir)
-    rows = t.fighters().select("chara_name").distinct().orderBy("chara_name").limit(PROFILE_NAME_LIMIT + 1).collect()
-    if len(rows) > PROFILE_NAME_LIMIT:
-        raise ValueError(f"more than {PROFILE_NAME_LIMIT} character names")
+    rows = t.fighters().select("chara_name").distinct().orderBy("chara_name").collect()
     return Mo.character_style_clusters(_diffs(t), [r.chara_name for r in rows])
 
 

@@ -13,7 +13,6 @@ from rivalry.session import materialize, run_folder
 from rivalry.sources.tables import Tables
 
 # The character dimension bounds the pivot's column count.
-PIVOT_NAME_LIMIT = 1000
 
 
 def _diffs(t: Tables) -> DataFrame:
@@ -60,10 +59,7 @@ def dense_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _fighter_names(t: Tables) -> list[str]:
     """Sorted character names: the pivot's column axis, a small bounded dimension."""
     fighters = t.fighters().select("chara_name").distinct()
-    rows = fighters.orderBy("chara_name").limit(PIVOT_NAME_LIMIT + 1).collect()
-    if len(rows) > PIVOT_NAME_LIMIT:
-        raise ValueError(f"more than {PIVOT_NAME_LIMIT} character names; pivot is not meaningful")
-    return [r.chara_name for r in rows]
+    return [r.chara_name for r in fighters.orderBy("chara_name").collect()]
 
 
 def pivot_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

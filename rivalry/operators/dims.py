@@ -1,31 +1,10 @@
-"""Release dimension: balance eras, thresholds, and size-checked broadcasts."""
+"""Release dimension: balance eras and thresholds."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A dimension broadcast to every task must stay small; beyond this many rows
-# the join falls back to a shuffle join chosen by the optimizer.
-BROADCAST_ROW_LIMIT = 100_000
-
-_row_counts: dict[int, int] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    The count runs once per distinct plan.  Larger inputs are returned
-    unmarked so the optimizer plans a shuffle join instead.
-    """
-    key = df.semanticHash()
-    n = _row_counts.get(key)
-    if n is None:
-        n = df.limit(max_rows + 1).count()
-        _row_counts[key] = n
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def mark_eras(releases: DataFrame) -> DataFrame:
     """Add ``era_marker``: the version as a string on releases that open an era."""
     return releases.withColumn(
@@ -34,24 +13,27 @@ def mark_eras(releases: DataFrame) -> DataFrame:
     )
 
 
-def assign_eras(releases: DataFrame, order: str = "release_date") -> DataFrame:
+def assign_eras(releases: DataFrame) -> DataFrame:
     """Give every release the era it belongs to.
 
     The era is the version string of the latest era-opening release dated on
-    or before it, in ``order`` (release date) order, not file or id order;
-    null when no such release precedes it.  Returns ``game_version,
+    or before it, whatever their order in the file or by id; of several
+    openers on one day, the largest version.  Null when no such release
+    precedes it, and for a release without a date.  Returns ``game_version,
     release_date, significant_version, significant_rank``.
 
     The window has no partition key, which is right here: the release
     dimension is a few dozen rows and never grows with the match data.
     """
-    w = Window.orderBy(F.col(order).asc_nulls_first(), F.col("game_version")).rowsBetween(
+    by_date = Window.orderBy(F.col("release_date").asc_nulls_first()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
+    opens = F.col("era_marker").isNotNull() & F.col("release_date").isNotNull()
+    opener = F.max(F.when(opens, F.struct("release_date", "game_version", "era_marker"))).over(by_date)
     return mark_eras(releases).select(
         "game_version",
         "release_date",
-        F.last("era_marker", ignorenulls=True).over(w).alias("significant_version"),
+        opener["era_marker"].alias("significant_version"),
         "significant_rank",
     )
 

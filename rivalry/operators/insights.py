@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from rivalry.functions.rates import centered_rate, wilson_bounds
 from rivalry.operators import matchups as M
-from rivalry.operators.dims import bounded_broadcast, era_openers
+from rivalry.operators.dims import era_openers
 from rivalry.operators.qualify import qualify_matches
 
 ERA = M.ERA
 
 
 def _names(fighters: DataFrame) -> DataFrame:
-    return bounded_broadcast(fighters.select("chara_id", "chara_name"))
+    return fighters.select("chara_id", "chara_name")
 
 
 def matchup_confidence(matches: DataFrame, releases: DataFrame, fighters: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def matchup_era_shift(diffs: DataFrame, releases: DataFrame) -> DataFrame:
     """Change of each pair's score from the previous era (by opening date) to the next."""
     eras = era_openers(releases)
     order = Window.orderBy("era_start", ERA)
-    chain = bounded_broadcast(
+    chain = (
         eras.select(ERA, F.lag(ERA).over(order).alias("previous_version")).where(
             F.col("previous_version").isNotNull()
         )
@@ -102,7 +102,7 @@ def release_impact(matches: DataFrame, releases: DataFrame) -> DataFrame:
         .agg(F.sum("w").alias("wins"), F.sum("l").alias("losses"))
         .where(F.col("chara_id").isNotNull() & (F.col("wins") > 0) & (F.col("losses") > 0))
     )
-    dates = bounded_broadcast(releases.select("game_version", "release_date"))
+    dates = releases.select("game_version", "release_date")
     rated = per_char.join(dates, "game_version", "inner").select(
         "game_version",
         "release_date",

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivalry.functions.rates import centered_rate, smoothed_rate
-from rivalry.operators.dims import bounded_broadcast
 from rivalry.operators.qualify import is_decisive, qualify_matches
 
 ERA = "significant_version"
@@ -162,7 +161,7 @@ def scored_pairs(pairs: DataFrame, scope: list[str]) -> DataFrame:
 
 def attach_names(df: DataFrame, fighters: DataFrame) -> DataFrame:
     """Inner-join names for both sides; unnamed ids drop out here, after scoring."""
-    f = bounded_broadcast(fighters.select("chara_id", "chara_name"))
+    f = fighters.select("chara_id", "chara_name")
     opp = f.select(F.col("chara_id").alias("chara_id_opp"), F.col("chara_name").alias("chara_name_opp"))
     return df.join(f, "chara_id", "inner").join(opp, "chara_id_opp", "inner")
 

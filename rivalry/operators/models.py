@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivalry.operators import matchups as M
-from rivalry.operators.dims import bounded_broadcast
 from rivalry.operators.qualify import qualify_matches
 from rivalry.session import materialize
 
@@ -67,6 +66,8 @@ def _trim_unbeaten(wins: np.ndarray) -> np.ndarray:
 def fit_strengths(wins: np.ndarray, tol: float = GRADIENT_TOLERANCE, max_iter: int = 200) -> np.ndarray:
     """Maximum-likelihood Bradley-Terry strengths summing to zero (Newton's method).
 
+    Raises ``ValueError`` if the gradient is not below ``tol``, or below the
+    rounding error of that many games, after ``max_iter`` steps.
     ``wins[a, b]`` counts a's wins over b.  Model: P(a beats b) = 1/(1+exp(s_b - s_a)).
     """
     k = wins.shape[0]
@@ -75,16 +76,16 @@ def fit_strengths(wins: np.ndarray, tol: float = GRADIENT_TOLERANCE, max_iter: i
     for _ in range(max_iter):
         p = 1.0 / (1.0 + np.exp(s[None, :] - s[:, None]))
         grad = wins.sum(axis=1) - (games * p).sum(axis=1)
-        if np.linalg.norm(grad) < tol:
-            break
+        if np.linalg.norm(grad) < max(tol, 4 * np.finfo(float).eps * games.sum()):
+            return s
         v = games * p * (1.0 - p)
         hess = v - np.diag(v.sum(axis=1))
         # The likelihood is flat along the all-ones direction; pinning the sum
         # to zero makes the Newton system regular.
         step = np.linalg.lstsq(hess - np.ones((k, k)), -grad, rcond=None)[0]
-        s = s + step
+        s = s + step / max(1.0, np.abs(step).max())  # a longer step can overshoot
         s = s - s.mean()
-    return s
+    raise ValueError(f"strengths did not converge in {max_iter} steps")
 
 
 def _strength_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -113,7 +114,7 @@ def character_strength_fit(matches: DataFrame, releases: DataFrame, fighters: Da
     """One Bradley-Terry strength per named character and scope (all time and each era)."""
     _ship_by_value()
     counts = M.outcome_counts(qualify_matches(matches, releases))
-    named = bounded_broadcast(fighters.select("chara_id").distinct())
+    named = fighters.select("chara_id").distinct()
     win = F.when(F.col("winner") == 1, F.col("p1_chara_id")).otherwise(F.col("p2_chara_id"))
     lose = F.when(F.col("winner") == 1, F.col("p2_chara_id")).otherwise(F.col("p1_chara_id"))
     decided = counts.select(ERA, win.alias("a"), lose.alias("b"), "n")
@@ -139,69 +140,20 @@ def character_strength_fit(matches: DataFrame, releases: DataFrame, fighters: Da
     fitted = scoped.select(ERA, "a", "b", "n", "_scope").groupBy("_scope").applyInPandas(
         lambda pdf: _strength_group(pdf.drop(columns=["_scope"])), schema
     )
-    names = bounded_broadcast(fighters.select("chara_id", "chara_name"))
+    names = fighters.select("chara_id", "chara_name")
     return fitted.join(names, "chara_id", "inner").select(ERA, "chara_name", "strength", "n_games")
 
 
 # --- Poisson bootstrap of matchup scores -------------------------------------
 
-def _normal_quantile(u: np.ndarray) -> np.ndarray:
-    """Standard normal quantile, vectorised (rational approximation, |error| < 1.2e-9)."""
-    a = [-3.969683028665376e01, 2.209460984245205e02, -2.759285104469687e02,
-         1.383577518672690e02, -3.066479806614716e01, 2.506628277459239e00]
-    b = [-5.447609879822406e01, 1.615858368580409e02, -1.556989798598866e02,
-         6.680131188771972e01, -1.328068155288572e01]
-    c = [-7.784894002430293e-03, -3.223964580411365e-01, -2.400758277161838e00,
-         -2.549732539343734e00, 4.374664141464968e00, 2.938163982698783e00]
-    d = [7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e00, 3.754408661907416e00]
-    lo, hi = 0.02425, 1 - 0.02425
-    out = np.empty_like(u)
-    m = (u >= lo) & (u <= hi)
-    q = u[m] - 0.5
-    r = q * q
-    out[m] = (((((a[0] * r + a[1]) * r + a[2]) * r + a[3]) * r + a[4]) * r + a[5]) * q / (
-        ((((b[0] * r + b[1]) * r + b[2]) * r + b[3]) * r + b[4]) * r + 1
-    )
-    for side, sign in ((u < lo, 1.0), (u > hi, -1.0)):
-        t = np.sqrt(-2 * np.log(np.where(sign > 0, u[side], 1 - u[side])))
-        out[side] = sign * (((((c[0] * t + c[1]) * t + c[2]) * t + c[3]) * t + c[4]) * t + c[5]) / (
-            (((d[0] * t + d[1]) * t + d[2]) * t + d[3]) * t + 1
-        )
-    return out
-
-
-@F.pandas_udf(T.LongType())
-def _poisson_quantile(lam: pd.Series, u: pd.Series) -> pd.Series:
-    """Inverse Poisson CDF at ``u``; normal approximation above a mean of 100."""
-    lam_a = lam.to_numpy(dtype=float)
-    u_a = np.clip(u.to_numpy(dtype=float), 1e-12, 1 - 1e-12)
-    out = np.zeros(lam_a.size, dtype=np.int64)
-    small = lam_a <= 100
-    if small.any():
-        ls, us = lam_a[small], u_a[small]
-        k = np.zeros(ls.size, dtype=np.int64)
-        pmf = np.exp(-ls)
-        cdf = pmf.copy()
-        active = cdf < us
-        step = 0
-        while active.any() and step < 1000:
-            step += 1
-            pmf = np.where(active, pmf * ls / step, pmf)
-            cdf = np.where(active, cdf + pmf, cdf)
-            k = np.where(active, step, k)
-            active = cdf < us
-        out[small] = k
-    big = ~small
-    if big.any():
-        z = _normal_quantile(u_a[big])
-        out[big] = np.maximum(0, np.rint(lam_a[big] + z * np.sqrt(lam_a[big]))).astype(np.int64)
-    return pd.Series(out)
-
-
-def _uniform(seed: int, *cols: str) -> F.Column:
-    """A uniform draw in (0, 1) fixed by the row's key, so recomputed tasks redraw the same value."""
-    bits = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]), F.lit(2**53))
-    return (bits.cast("double") + 0.5) / float(2**53)
+def _poisson_draws(replicates: int):
+    """One exact Poisson draw per replicate; the seed is the row's own, so recomputed tasks redraw the same values."""
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def draws(mean: pd.Series, seed: pd.Series) -> pd.Series:
+        return pd.Series([np.random.default_rng(abs(s)).poisson(m, replicates) for m, s in zip(mean, seed)])
+
+    return draws
 
 
 def matchup_bootstrap_interval(
@@ -223,9 +175,9 @@ def matchup_bootstrap_interval(
     # size and is read by several branches below: write it once instead of
     # re-deriving it from the match scan per branch.
     counts = materialize(M.outcome_counts(qualify_matches(matches, releases)))
-    reps = counts.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
-    u = _uniform(seed, "replicate", ERA, "p1_chara_id", "p2_chara_id", "winner")
-    reps = reps.withColumn("n", _poisson_quantile(F.col("n").cast("double"), u)).where(F.col("n") > 0)
+    own_seed = F.xxhash64(F.lit(seed), ERA, "p1_chara_id", "p2_chara_id", "winner")
+    draws = counts.withColumn("_draws", _poisson_draws(replicates)("n", own_seed)).drop("n")
+    reps = draws.select("*", F.posexplode("_draws").alias("replicate", "n")).drop("_draws").where(F.col("n") > 0)
     oriented = M.orient_counts(reps, by=[ERA, "replicate"])
     keys = ["replicate", ERA, "chara_id", "chara_id_opp"]
     pairs = oriented.groupingSets([keys, ["replicate", "chara_id", "chara_id_opp"]], *keys).agg(

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivalry.functions.rates import centered_rate
-from rivalry.operators.dims import bounded_broadcast
 from rivalry.operators.qualify import is_decisive
 from rivalry.operators.sequence import DAY, add_bucket, with_previous, with_running_count
 from rivalry.session import materialize
@@ -128,7 +127,7 @@ def player_rank_progression(matches: DataFrame, tiers: DataFrame) -> DataFrame:
     g = a.groupBy("user_id", F.col("rank").alias("rank_id")).agg(
         F.min("battle_at").alias("first_at"), F.count(F.lit(1)).alias("n_games")
     )
-    names = bounded_broadcast(tiers.select(F.col("rank_id").cast("long").alias("rank_id"), "rank_name"))
+    names = tiers.select(F.col("rank_id").cast("long").alias("rank_id"), "rank_name")
     return g.join(names, "rank_id", "left").select("user_id", "rank_id", "rank_name", "first_at", "n_games")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivalry.functions.rates import top_rank
-from rivalry.operators.dims import assign_eras, bounded_broadcast
+from rivalry.operators.dims import assign_eras
 
 
 def attach_versions(matches: DataFrame, releases: DataFrame, how: str = "left") -> DataFrame:
@@ -21,7 +21,7 @@ def attach_versions(matches: DataFrame, releases: DataFrame, how: str = "left")
     the match table is never shuffled for this join.
     """
     eras = assign_eras(releases).select("game_version", "significant_version", "significant_rank")
-    return matches.join(bounded_broadcast(eras), "game_version", how)
+    return matches.join(eras, "game_version", how)
 
 
 def is_qualified() -> F.Column:

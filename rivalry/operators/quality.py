@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivalry.operators.dims import bounded_broadcast
 from rivalry.schemas import STORE_COLUMNS
 
 PAGE_STEP = 700
@@ -69,8 +68,8 @@ CHECKS = [
 
 def replay_quality_report(matches: DataFrame, releases: DataFrame, fighters: DataFrame) -> DataFrame:
     """How many store rows break each data rule, every check listed (0 when none)."""
-    known = bounded_broadcast(releases.select("game_version", F.lit(True).alias("_known")).distinct())
-    names = bounded_broadcast(fighters.select("chara_id").distinct())
+    known = releases.select("game_version", F.lit(True).alias("_known")).distinct()
+    names = fighters.select("chara_id").distinct()
     n1 = names.select(F.col("chara_id").alias("p1_chara_id"), F.lit(True).alias("_named1"))
     n2 = names.select(F.col("chara_id").alias("p2_chara_id"), F.lit(True).alias("_named2"))
     tagged = (

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from rivalry.functions.rates import centered_rate
 from rivalry.functions.time import hour_start, iso_weekday, utc_date, utc_hour, year_week
-from rivalry.operators.dims import bounded_broadcast
 from rivalry.operators.qualify import attach_versions, is_decisive, is_qualified, loser_chara, winner_chara
 
 ERA = "significant_version"
@@ -72,7 +71,7 @@ def late_arrival_report(matches: DataFrame, step: int = PAGE_STEP) -> DataFrame:
 def version_volume(matches: DataFrame, releases: DataFrame) -> DataFrame:
     """Matches per reported release, flagging releases missing from the dimension."""
     g = matches.groupBy("game_version").agg(_count())
-    names = bounded_broadcast(
+    names = (
         releases.select("game_version", "version_name", F.lit(True).alias("known"))
     )
     return (
@@ -121,7 +120,7 @@ def character_pick_rate_by_tier(matches: DataFrame, tiers: DataFrame) -> DataFra
     s = seats(matches, "rank", "chara_id").where(F.col("rank").isNotNull())
     g = s.groupBy(F.col("rank").alias("rank_id"), "chara_id").agg(_count("n_seats"))
     g = g.withColumn("share", F.col("n_seats") / F.sum("n_seats").over(Window.partitionBy("rank_id")))
-    names = bounded_broadcast(tiers.select(F.col("rank_id").cast("long").alias("rank_id"), "rank_name"))
+    names = tiers.select(F.col("rank_id").cast("long").alias("rank_id"), "rank_name")
     return g.join(names, "rank_id", "left").select("rank_id", "rank_name", "chara_id", "n_seats", "share")
 
 
@@ -173,18 +172,20 @@ def stage_character_winrate(qualified: DataFrame) -> DataFrame:
 def daily_active_players(matches: DataFrame) -> DataFrame:
     """Exact distinct players per UTC day, and how many of them played their first day.
 
+    A day whose matches all lack player ids has zero players.
+
     Seats are reduced to distinct ``(user, day)`` first, so a very active
     player contributes at most one row per day to everything after; each
     user's first day is a window minimum over those rows, so the store is
     read once.
     """
     s = seats(matches, "user_id", extra=[utc_date("battle_at").alias("day")])
-    user_days = s.where(F.col("user_id").isNotNull()).select("user_id", "day").distinct()
+    user_days = s.select("user_id", "day").distinct()
     first = F.min("day").over(Window.partitionBy("user_id"))
     return (
-        user_days.select("day", (F.col("day") == first).alias("_first"))
+        user_days.select("day", "user_id", (F.col("user_id").isNotNull() & (F.col("day") == first)).alias("_first"))
         .groupBy("day")
-        .agg(_count("n_players"), F.count_if("_first").alias("n_new"))
+        .agg(F.count("user_id").alias("n_players"), F.count_if("_first").alias("n_new"))
     )
 
 

@@ -34,7 +34,7 @@ class AggregateOutputs:
 def outputs_under(folder: str) -> AggregateOutputs:
     folder = folder.rstrip("/")
     return AggregateOutputs(
-        f"{folder}/weekly_games_played", f"{folder}/game_counts_by_version", f"{folder}/matchup_diffs"
+        f"{folder}/weekly_volume", f"{folder}/era_volume", f"{folder}/matchup_diffs"
     )
 
 

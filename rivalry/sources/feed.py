@@ -21,7 +21,6 @@ from rivalry.schemas import RECORD_FIELDS, STORE_COLUMNS
 PAGE_STEP = 700
 HISTORY_START = "2024-03-27"
 
-_PARSED = "_page_json"
 _ARRAY = "_page_array"
 
 
@@ -29,17 +28,27 @@ def _field_type(t) -> str:
     return t.simpleString()
 
 
+def _page_array(parse, body: str = "body") -> tuple[F.Column, F.Column]:
+    """Whether a body is one JSON value, and its elements if that is an array.
+
+    Parsers stop at the end of the first value.  Inside an outer array, with
+    a last element of ours, text after the value makes the whole invalid.
+    """
+    outer = F.try_variant_get(parse(F.concat(F.lit("["), F.col(body), F.lit(",0]"))), "$", "array<variant>")
+    return F.coalesce(F.size(outer) == 2, F.lit(False)), F.try_variant_get(outer[0], "$", "array<variant>")
+
+
 def classify_pages(pages: DataFrame) -> DataFrame:
     """Add the parsed body and ``reason``: null for a good page, else why it is bad.
 
     Reasons, checked in order: ``status`` (not 200), ``invalid_json``,
     ``not_array``.
     """
-    parsed = pages.withColumn(_PARSED, F.when(F.col("status") == 200, F.try_parse_json("body")))
-    parsed = parsed.withColumn(_ARRAY, F.try_variant_get(F.col(_PARSED), "$", "array<variant>"))
+    is_json, elements = _page_array(F.try_parse_json)
+    parsed = pages.withColumn(_ARRAY, F.when((F.col("status") == 200) & is_json, elements))
     reason = (
         F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("status"))
-        .when(F.col(_PARSED).isNull(), F.lit("invalid_json"))
+        .when(~is_json, F.lit("invalid_json"))
         .when(F.col(_ARRAY).isNull(), F.lit("not_array"))
     )
     return parsed.withColumn("reason", reason)
@@ -82,8 +91,8 @@ def decode_pages(pages: DataFrame, on_invalid: str = "skip") -> DataFrame:
     """
     ok = pages.where(F.col("status") == 200)
     parse = F.parse_json if on_invalid == "fail" else F.try_parse_json
-    arr = F.try_variant_get(parse(F.col("body")), "$", "array<variant>")
-    elements = ok.select("fetch_id", "cursor", F.explode(arr).alias("_element"))
+    is_json, elements = _page_array(parse)
+    elements = ok.select("fetch_id", "cursor", F.explode(F.when(is_json, elements)).alias("_element"))
     return _records_from(elements, ["fetch_id", "cursor"])
 
 

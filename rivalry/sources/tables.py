@@ -34,17 +34,22 @@ def scan_widened(spark: SparkSession, path: str, schema=STORE_SCHEMA) -> DataFra
     return spark.read.schema(schema).parquet(path)
 
 
+def _typed(field) -> F.Column:
+    """A CSV value as the field's type; an unreadable one fails the read, whatever the session's cast mode."""
+    text, kind = F.col(field.name), field.dataType.simpleString()
+    if kind == "string":
+        return text
+    value, given = F.trim(text).try_cast(kind), F.trim(text) != ""
+    wrong = F.raise_error(F.concat(F.lit(f"{field.name} is not a {kind}: "), text))
+    return F.when(given & value.isNull(), wrong.cast(kind)).otherwise(value)
+
+
 def _read_dimension(spark: SparkSession, path: str, schema) -> DataFrame:
     if path.endswith(".csv"):
-        return (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("mode", "FAILFAST")
-            .option("ignoreLeadingWhiteSpace", True)
-            .option("ignoreTrailingWhiteSpace", True)
-            .option("dateFormat", "yyyy-MM-dd")
-            .csv(path)
-        )
+        # Read as text, so that names keep their blanks; only values of other types are trimmed.
+        text = ", ".join(f"{f.name} string" for f in schema.fields)
+        rows = spark.read.schema(text).option("header", True).option("mode", "FAILFAST").csv(path)
+        return rows.select([_typed(f).alias(f.name) for f in schema.fields])
     df = spark.read.parquet(path)
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rivalry.functions import display as D
 from rivalry.functions.time import iso_weekday, utc_hour, year_week
 from rivalry.operators.dims import assign_eras, list_eras
+from rivalry.operators.volume import daily_active_players
 from rivalry.schemas import RELEASES_SCHEMA, STORE_SCHEMA
 from rivalry.sources import feed
 from rivalry.sources.tables import read_releases, scan_matches
@@ -80,15 +81,42 @@ def test_eras_follow_release_date_not_id(spark):
     assert listed == [("100", "1"), ("200", "2")]
 
 
+def test_eras_of_releases_that_share_a_date(spark):
+    day = dt.date(2031, 5, 4)
+    rows = [
+        (100, "a", dt.date(2031, 1, 1), True, 5, ""), (150, "b", day, False, 5, ""), (200, "c", day, True, 5, ""),
+        (180, "d", day, True, 5, ""), (210, "e", None, False, 5, ""), (220, "f", dt.date(2031, 9, 1), None, 5, ""),
+    ]
+    eras = {r.game_version: r.significant_version for r in assign_eras(spark.createDataFrame(rows, RELEASES_SCHEMA)).collect()}
+    assert eras == {100: "100", 150: "200", 200: "200", 180: "200", 210: None, 220: "200"}
+
+
+def test_page_bodies_are_one_json_value(spark):
+    bodies = {1: '[{"battle_id": "a"}]', 2: '[{"battle_id": "b"}] more', 3: "", 4: "null", 5: None, 6: "[],[]", 7: "[]", 8: '[{"battle_id"', 9: " [ ]\n"}
+    pages = spark.createDataFrame([(i, 700, None, 200, b) for i, b in bodies.items()], "fetch_id long, cursor long, fetched_at timestamp, status int, body string")
+    reasons = {r.fetch_id: r.reason for r in feed.quarantine_bad_pages(pages).collect()}
+    assert reasons == {2: "invalid_json", 3: "invalid_json", 4: "not_array", 5: "invalid_json", 6: "invalid_json", 8: "invalid_json"}
+    assert [r.fetch_id for r in feed.decode_pages(pages).collect()] == [1]
+    assert [r.fetch_id for r in feed.page_records(pages).collect()] == [1]
+
+
+def test_days_without_player_ids_stay(spark):
+    rows = [(0, 1, 2), (90_000, None, None), (180_000, 1, 3), (180_001, 1, None)]
+    matches = spark.createDataFrame([(*r, 1, 1) for r in rows], "battle_at long, p1_user_id long, p2_user_id long, p1_chara_id int, p2_chara_id int")
+    got = sorted((r.n_players, r.n_new) for r in daily_active_players(matches).collect())
+    assert got == [(0, 0), (2, 1), (2, 2)]
+
+
 def test_csv_releases_with_padding_and_quoted_blanks(spark, tmp_path):
     path = tmp_path / "releases.csv"
     path.write_text(
         "game_version,version_name,release_date,significant_balance_update,significant_rank,patch_notes\n"
-        '10000,1.00.00,2024-01-26,true, 28,""\n'
-        '10104,1.01.04,2024-02-06,false,28,"https://example.invalid/notes"\n'
+        '71,"9.1 ",2031-05-04,false, 12 ,""\n'
+        '72, 9.2,2031-06-08, true,12,"https://example.invalid/notes"\n'
     )
     rows = read_releases(spark, str(path)).orderBy("game_version").collect()
-    assert rows[0].significant_rank == 28 and rows[0].patch_notes is None
+    assert rows[0].significant_rank == 12 and rows[0].patch_notes is None
+    assert [r.version_name for r in rows] == ["9.1 ", " 9.2"] and rows[1].significant_balance_update
     assert rows[1].patch_notes == "https://example.invalid/notes"
 
 
@@ -96,7 +124,7 @@ def test_csv_releases_reject_bad_values(spark, tmp_path):
     path = tmp_path / "bad.csv"
     path.write_text(
         "game_version,version_name,release_date,significant_balance_update,significant_rank,patch_notes\n"
-        "10000,1.00.00,2024-01-26,true,twenty,x\n"
+        "71,9.1,2031-05-04,true,twenty,x\n"
     )
     with pytest.raises(Exception):
         read_releases(spark, str(path)).collect()

@@ -138,3 +138,10 @@ def test_sample_preview_scales_counts(tables):
     full = In.sampled_matchup_preview(tables.replays(), tables.releases(), tables.fighters(), fraction=1.0)
     ref = M.matchup_global(tables.replays(), tables.releases(), tables.fighters())
     assert full.count() == ref.count()
+
+
+def test_strengths_that_did_not_converge_raise():
+    wins = np.array([[0, 9, 4], [2, 0, 7], [5, 1, 0]], float)
+    assert abs(Mo.fit_strengths(wins).sum()) < 1e-9
+    with pytest.raises(ValueError, match="converge"):
+        Mo.fit_strengths(wins, max_iter=1)
