@@ -1,19 +1,14 @@
 """A Spark data source that serves stored feed fetches by page cursor.
 
-``spark.read.format("feedpages")`` and ``spark.readStream.format("feedpages")``
-read a Parquet table of fetches (``fetch_id, cursor, fetched_at, status,
-body``).  In streaming mode the offset is the page cursor: each micro-batch
-covers the half-open cursor range ``(previous offset, latest cursor]``, split
-into partitions of ``cursorsPerPartition`` cursors that executors read in
-parallel.  The checkpoint holds the committed cursor, so a restarted query
-resumes right after it: no cursor range is skipped or read twice.
+``spark.read.format("feedpages")`` reads a Parquet table of fetches
+(``fetch_id, cursor, fetched_at, status, body``), split into partitions of
+``cursorsPerPartition`` cursors that executors read in parallel.
 
 Options:
 
 * ``path`` — the fetch table (file or folder), readable from every executor;
 * ``start`` — read cursors above this value (default: everything);
-* ``until`` — treat cursors above this value as not yet fetched (lets a
-  caller replay a table as if the feed were still growing);
+* ``until`` — leave out cursors above this value;
 * ``cursorsPerPartition`` — cursors per input partition (default 144, one
   day at the 700-second step);
 * ``step`` — cursor step in seconds (default 700).
@@ -21,7 +16,7 @@ Options:
 
 from __future__ import annotations
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 FEED_SCHEMA_DDL = "fetch_id bigint, cursor bigint, fetched_at timestamp, status int, body string"
 
@@ -118,36 +113,8 @@ class FeedPagesReader(DataSourceReader):
             yield from _read_range(self.o.path, partition.lo, partition.hi)
 
 
-class FeedPagesStreamReader(DataSourceStreamReader):
-    def __init__(self, options: dict):
-        self.o = _Options(options)
-
-    def initialOffset(self) -> dict:
-        if self.o.start is not None:
-            return {"cursor": self.o.start}
-        lo, _ = _cursor_bounds(self.o.path)
-        return {"cursor": (lo - 1) if lo is not None else 0}
-
-    def latestOffset(self) -> dict:
-        _, hi = _cursor_bounds(self.o.path)
-        if hi is None:
-            return self.initialOffset()
-        if self.o.until is not None:
-            hi = min(hi, self.o.until)
-        return {"cursor": max(hi, self.initialOffset()["cursor"])}
-
-    def partitions(self, start: dict, end: dict):
-        return _split(start["cursor"], end["cursor"], self.o.step, self.o.per_partition)
-
-    def read(self, partition: CursorRange):
-        yield from _read_range(self.o.path, partition.lo, partition.hi)
-
-    def commit(self, end: dict) -> None:
-        return None
-
-
 class FeedPagesSource(DataSource):
-    """Stored feed fetches, readable in batch or as a cursor-ordered stream."""
+    """Stored feed fetches, read by ranges of cursors."""
 
     @classmethod
     def name(cls) -> str:
@@ -159,9 +126,6 @@ class FeedPagesSource(DataSource):
     def reader(self, schema) -> DataSourceReader:
         return FeedPagesReader(self.options)
 
-    def streamReader(self, schema) -> DataSourceStreamReader:
-        return FeedPagesStreamReader(self.options)
-
 
 def register(spark) -> None:
     """Register the ``feedpages`` format with the session.

@@ -1,9 +1,9 @@
-"""Structured Streaming jobs over the feed, read in cursor order.
+"""Structured Streaming jobs over the feed, read as its files arrive.
 
-Every job here reads the ``feedpages`` stream (see
-:mod:`rivalry.sources.feed_source`), keeps its progress in a checkpoint
-folder, runs until it has caught up with the feed and then stops; running it
-again resumes after the last committed cursor.
+Every job here reads the fetch table as a file stream, keeps its progress in a
+checkpoint folder, runs until it has caught up with the feed and then stops.
+Running it again reads the files added since, each once, so a page that is
+fetched again later arrives too, however old its cursor.
 
 * :func:`ingest_feed_stream` appends decoded records to a Parquet folder of
   its own (the file sink's log makes each micro-batch land exactly once) and
@@ -25,16 +25,14 @@ from rivalry.operators import matchups as M
 from rivalry.operators.qualify import is_decisive, qualify_matches
 from rivalry.schemas import STORE_SCHEMA
 from rivalry.sources import feed
-from rivalry.sources.feed_source import register
+from rivalry.sources.feed_source import FEED_SCHEMA_DDL
 
 
 def feed_stream(spark: SparkSession, feed_path: str, **options) -> DataFrame:
-    """The fetches of ``feed_path`` as a stream ordered by cursor."""
-    register(spark)
-    reader = spark.readStream.format("feedpages").option("path", feed_path)
-    for k, v in options.items():
-        reader = reader.option(k, str(v))
-    return reader.load()
+    """The fetches of a Parquet file or folder as a stream of its files."""
+    path = feed_path.rstrip("/")
+    # Written as a pattern, since a stream's plain path cannot name a single file.
+    return spark.readStream.schema(FEED_SCHEMA_DDL).options(**options).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _run_until_caught_up(queries) -> None:
