@@ -56,6 +56,11 @@ def dense_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.dense_grid(materialize(_diffs(Tables(spark, tables_dir))))
 
 
+def volume_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The game-count chart of each scope, ready to draw."""
+    return R.volume_grid(materialize(_diffs(Tables(spark, tables_dir))))
+
+
 def _fighter_names(t: Tables) -> list[str]:
     """Sorted character names: the pivot's column axis, a small bounded dimension."""
     fighters = t.fighters().select("chara_name").distinct()

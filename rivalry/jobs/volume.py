@@ -84,3 +84,9 @@ def stage_character_winrate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Character win rates per stage among high-level matches."""
     t = Tables(spark, tables_dir)
     return V.stage_character_winrate(qualify_matches(t.replays(), t.releases()))
+
+
+def character_winrate_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Character win rates per player region among high-level matches, all time and per era."""
+    t = Tables(spark, tables_dir)
+    return V.character_winrate_by_region(qualify_matches(t.replays(), t.releases()))

@@ -136,6 +136,24 @@ def character_winrate_by_tier(matches: DataFrame) -> DataFrame:
     return g.withColumn("winrate", centered_rate("n_wins", "n_losses"))
 
 
+def character_winrate_by_region(qualified: DataFrame) -> DataFrame:
+    """Win rate per player region and character among decisive qualified matches, all time and per era.
+
+    Each seat counts under its own region.  Characters without a win or
+    without a loss in a region are left out.
+    """
+    s = seats(qualified.where(is_decisive()), "region_id", "chara_id", extra=[F.col(ERA), F.col("winner")])
+    s = s.where(F.col("region_id").isNotNull() & F.col("chara_id").isNotNull())
+    keys, won = ["region_id", "chara_id"], F.col("winner") == F.col("seat")
+    g = s.groupingSets([[ERA, *keys], keys], ERA, *keys).agg(
+        (F.grouping(ERA) == 1).alias("all_time"), F.count_if(won).alias("n_wins"), F.count_if(~won).alias("n_losses")
+    )
+    shown = (F.col("all_time") | F.col(ERA).isNotNull()) & (F.col("n_wins") > 0) & (F.col("n_losses") > 0)
+    return g.where(shown).select(
+        ERA, *keys, (F.col("n_wins") + F.col("n_losses")).alias("n_games"), centered_rate("n_wins", "n_losses").alias("winrate")
+    )
+
+
 def first_seat_advantage(qualified: DataFrame) -> DataFrame:
     """Share of decisive qualified matches won by seat 1, per era and all time."""
     d = qualified.where(is_decisive())

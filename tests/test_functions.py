@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from rivalry.functions import display as D
 from rivalry.functions.time import iso_weekday, utc_hour, year_week
 from rivalry.operators.dims import assign_eras, list_eras
-from rivalry.operators.volume import daily_active_players
+from rivalry.operators.report import volume_grid
+from rivalry.operators.volume import character_winrate_by_region, daily_active_players
 from rivalry.schemas import RELEASES_SCHEMA, STORE_SCHEMA
 from rivalry.sources import feed
 from rivalry.sources.tables import read_releases, scan_matches
@@ -202,3 +203,23 @@ def test_store_round_trip_caps_rows_per_file(spark, small_dir, tmp_path):
     assert compacted.exceptAll(src).count() == 0 and src.exceptAll(compacted).count() == 0
     n_files = len([f for f in (tmp_path / "compact").iterdir() if f.suffix == ".parquet"])
     assert n_files == -(-src.count() // 1000)
+
+
+def test_volume_grid_shows_mirrors_and_gaps(spark):
+    rows = [(None, "a", "a", 50), (None, "a", "b", 60), (None, "a", "b", 40), (None, "b", "a", 100), ("7", "a", "a", 1250)]
+    diffs = spark.createDataFrame(rows, "significant_version string, chara_name string, chara_name_opp string, n_games long")
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in volume_grid(diffs).collect()}
+    assert got == {
+        (None, "a", "a"): (50, "50", "#8080ff"), (None, "a", "b"): (100, "100", "#0000ff"), (None, "b", "a"): (100, "100", "#0000ff"),
+        (None, "b", "b"): (None, None, None), ("7", "a", "a"): (1250, "1.2k", "#0000ff"),
+    }
+
+
+def test_winrate_by_region_counts_each_seat_in_its_own_region(spark):
+    # era, winner, region and character of seat 1, then of seat 2
+    rows = [("7", 1, 1, 5, 2, 6), ("7", 2, 1, 5, 2, 6), (None, 1, 1, 5, None, 6), ("7", 3, 1, 5, 2, 6), ("8", 1, 1, 5, 2, 6)]
+    columns = "significant_version string, winner int, p1_region_id int, p1_chara_id int, p2_region_id int, p2_chara_id int"
+    got = {tuple(r)[:4]: r.winrate for r in character_winrate_by_region(spark.createDataFrame(rows, columns)).collect()}
+    assert got == {
+        (None, 1, 5, 4): 25.0, (None, 2, 6, 3): pytest.approx(100 / 3 - 50), ("7", 1, 5, 2): 0.0, ("7", 2, 6, 2): 0.0,
+    }
