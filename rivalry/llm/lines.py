@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivalry.llm.common import _BREAK, WindowHash, lists, map_arrow, mix, read_table, row_key, text_blocks
-from rivalry.llm.components import connected_components
-from rivalry.llm.neighbours import candidate_pairs, verified_links
+from rivalry.llm.neighbours import shared_buckets, similar_groups
 from rivalry.session import materialize
 
 _U = np.uint64
@@ -75,13 +74,18 @@ def sketch_lines(lines: Lines, chosen: np.ndarray, bands: int, rows: int) -> np.
     return value.view(np.int64)
 
 
+def line_values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of every shingle of a column of lines."""
+    batch = pa.RecordBatch.from_arrays([column], ["text"])
+    (_, _, data, ends), = text_blocks(batch, "text", 1 << 40)
+    return Lines(data, ends).shingles(np.arange(len(column)))
+
+
 def line_similarity(a: pa.Array, b: pa.Array) -> np.ndarray:
     """Jaccard similarity of the shingle sets of two columns of lines."""
     found = []
     for column in (a, b):
-        batch = pa.RecordBatch.from_arrays([column], ["text"])
-        (_, _, data, ends), = text_blocks(batch, "text", 1 << 40)
-        line, value = Lines(data, ends).shingles(np.arange(len(column)))
+        line, value = line_values(column)
         keys = np.sort((line.astype(_U) << _U(48)) | (value >> _U(16)))  # far faster than np.unique
         found.append(keys[np.r_[True, keys[1:] != keys[:-1]]])
     every = np.sort(np.concatenate(found))
@@ -102,11 +106,11 @@ def similar_lines(both: DataFrame, similarity: float) -> DataFrame:
     return map_arrow(both.select("u", "v", "a", "b"), compare, "u long, v long")
 
 
-def _member_filter(pairs: DataFrame) -> np.ndarray:
-    """A fixed number of bits, one of them set for each line in a pair: most other lines need no comparison."""
-    bit = F.pmod("line", F.lit(1 << FILTER_BITS))
+def _member_filter(shared: DataFrame) -> np.ndarray:
+    """A fixed number of bits, one of them set for each line that shares a bucket: most other lines need no comparison."""
+    bit = F.pmod("member", F.lit(1 << FILTER_BITS))
     slots = (
-        pairs.select(F.explode(F.array("u", "v")).alias("line")).select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("slot"))
+        shared.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("slot"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("mask")).toPandas()
     )
     bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
@@ -144,8 +148,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, bands: int = 8, row
         members = batch.column("members").flatten().to_numpy(zero_copy_only=False)
         yield {"bucket": batch.column("buckets").flatten(), "member": np.repeat(members, bands)}
 
-    pairs = materialize(candidate_pairs(map_arrow(sketched.select("members", "buckets"), flatten, "bucket long, member long")))
-    wanted = _member_filter(pairs)
+    shared = shared_buckets(map_arrow(sketched.select("members", "buckets"), flatten, "bucket long, member long"))
+    wanted = _member_filter(shared)
 
     def texts(batch: pa.RecordBatch):
         for _, _, data, ends in text_blocks(batch, "text"):
@@ -158,7 +162,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, bands: int = 8, row
 
     found = map_arrow(rows_in.select("text"), texts, "member long, items binary")
     items = materialize(found.groupBy("member").agg(F.first("items").alias("items")))
-    classes = connected_components(verified_links(pairs, items, similarity, similar_lines))
+    classes = similar_groups(shared, items, similarity, similar_lines, line_values)
 
     places = sketched.select("key", "doc_id", F.posexplode("lines").alias("line", "member")).where("member <> 0")
     named = places.join(classes, F.col("member") == F.col("node"), "left").select(

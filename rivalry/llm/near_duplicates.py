@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivalry.llm.common import lists, map_arrow, mix, read_table, row_key, text_blocks, word_hashes
-from rivalry.llm.components import connected_components
-from rivalry.llm.neighbours import candidate_pairs, verified_links
+from rivalry.llm.neighbours import shared_buckets, similar_groups
 from rivalry.session import materialize
 
 _U = np.uint64
@@ -125,10 +124,9 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int =
     """
     sketches = materialize(sketch_documents(docs.select(text_key_of("text").alias("member"), "text"), width, bands, rows))
     buckets = sketches.select("member", F.explode("buckets").alias("bucket"))
-    pairs = materialize(candidate_pairs(buckets))
-    sets = sketches.groupBy("member").agg(F.first("items").alias("items"))
-    links = verified_links(pairs, sets, similarity)
-    return connected_components(links).select(F.col("node").alias("text_key"), F.col("component").alias("class_key"))
+    shared = shared_buckets(buckets)
+    sets = materialize(sketches.groupBy("member").agg(F.first("items").alias("items")))
+    return similar_groups(shared, sets, similarity).select(F.col("node").alias("text_key"), F.col("component").alias("class_key"))
 
 
 def text_key_of(column: str):

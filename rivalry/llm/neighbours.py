@@ -1,11 +1,11 @@
-"""Candidate pairs from bucket tables, verified links, and groups: the common part of MinHash joins.
-
-Rows that share a bucket are put in order by range, so that a bucket of any
-size is spread over many tasks.  Within a task's part of a bucket every member
-is paired with the part's first member and with the one before it; the first
-members of all parts of a bucket are paired with the bucket's first.  The
-number of pairs grows with the number of members, not with its square, and no
-member is left out.
+"""Groups of similar members from bucket tables: the common part of MinHash joins.
+
+Every two members of a bucket end up compared or in one group.  Most members of
+a large bucket resemble its central member, the one that meets most others in
+its buckets, so each bucket is compared with that one first, which takes as many
+comparisons as it has members.  Members that are still in different groups are
+then compared with each other in blocks: a block's pairs exist only inside its
+task, so a large bucket is spread over many tasks and adds few rows.
 """
 
 from __future__ import annotations
@@ -17,56 +17,50 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivalry.llm.components import connected_components
 from rivalry.session import materialize
 
-_PAIR = "u long, v long, first boolean, bucket long"
+#: Members of a block's half.
+HALF = 128
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a sorted part: with the bucket's first member here, with the member before, and edge marks."""
-    last = None  # bucket, member and first member of the row before this batch
-    marks: list[tuple[int, int]] = []
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct rows of a sorted part whose bucket has another member, and the part's first and last row."""
+    held, follows = None, True  # the last row so far, and whether its bucket has a member before it
 
-    def batch_of(u, v, first, bucket) -> pa.RecordBatch:
-        columns = [pa.array(np.asarray(u, np.int64)), pa.array(np.asarray(v, np.int64)),
-                   pa.array(np.asarray(first, bool)), pa.array(np.asarray(bucket, np.int64))]
-        return pa.RecordBatch.from_arrays(columns, names=["u", "v", "first", "bucket"])
+    def batch_of(bucket, member) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(bucket, pa.int64()), pa.array(member, pa.int64())], names=["bucket", "member"])
 
     for batch in batches:
         bucket, member = (batch.column(c).to_numpy() for c in ("bucket", "member"))
         if not len(bucket):
             continue
-        if last is None:
-            last = (bucket[0], member[0], member[0])
-            marks.append((bucket[0], member[0]))
-        before_bucket, before = np.r_[last[0], bucket[:-1]], np.r_[last[1], member[:-1]]
-        same = bucket == before_bucket
-        start = np.maximum.accumulate(np.where(same, -1, np.arange(len(bucket))))
-        head = np.where(start < 0, last[2], member[start])
-        last = (bucket[-1], member[-1], head[-1])
-        to_head, to_before = same & (member != head), same & (member != before) & (before != head)
-        n, m = int(to_head.sum()), int(to_before.sum())
-        yield batch_of(np.r_[head[to_head], before[to_before]], np.r_[member[to_head], member[to_before]],
-                       np.r_[np.ones(n), np.zeros(m)], np.zeros(n + m))
-    if last is not None:
-        marks.append((last[0], last[2]))
-        members = [m for _, m in marks]
-        yield batch_of(members, members, np.ones(len(marks)), [b for b, _ in marks])
-
-
-def candidate_pairs(buckets: DataFrame) -> DataFrame:
-    """Distinct candidate pairs ``(u, v, first)`` of a table ``(bucket, member)``, whose rows may repeat.
-
-    ``first`` tells pairs with a part's first member from pairs of neighbours.
+        if held is not None:
+            bucket, member = np.r_[held[0], bucket], np.r_[held[1], member]
+        new = np.r_[True, (bucket[1:] != bucket[:-1]) | (member[1:] != member[:-1])]
+        bucket, member = bucket[new], member[new]
+        same = bucket[1:] == bucket[:-1]
+        after = np.r_[follows, same]
+        chosen = (after[:-1] | same).nonzero()[0]
+        yield batch_of(bucket[chosen], member[chosen])
+        held, follows = (bucket[-1], member[-1]), after[-1]
+    if held is not None:
+        yield batch_of([held[0]], [held[1]])
+
+
+def shared_buckets(buckets: DataFrame) -> DataFrame:
+    """``bucket, member, weight`` once for each member of a bucket with several, from ``(bucket, member)`` rows that may repeat.
+
+    ``weight`` is the number of members in all buckets of a member.
     """
+    # Range order spreads a bucket of any size, and a row repeated any number of times, over many tasks.
     salted = buckets.select("bucket", "member", (F.rand(3) * 32768).cast("int").alias("salt"))
     ordered = salted.repartitionByRange("bucket", "member", "salt").sortWithinPartitions("bucket", "member")
-    found = materialize(ordered.mapInArrow(_pairs, _PAIR))
-    parts = found.where("u = v").select("bucket", "u").distinct()
-    heads = parts.groupBy("bucket").agg(F.min("u").alias("head"), F.count("*").alias("n")).where("n > 1")
-    across = parts.join(heads, "bucket").where("u <> head").select(F.col("head").alias("u"), F.col("u").alias("v"), F.lit(True).alias("first"))
-    pairs = found.where("u <> v").select("u", "v", "first").union(across)
-    return pairs.groupBy(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).agg(F.max("first").alias("first"))
+    found = materialize(ordered.mapInArrow(_shared, "bucket long, member long").distinct())
+    sizes = materialize(found.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
+    sized = materialize(found.join(sizes, "bucket"))
+    weights = materialize(sized.groupBy("member").agg(F.sum("n").alias("weight")))
+    return materialize(sized.join(weights, "member").select("bucket", "member", "weight"))
 
 
 def similar_sets(both: DataFrame, similarity: float) -> DataFrame:
@@ -77,27 +71,78 @@ def similar_sets(both: DataFrame, similarity: float) -> DataFrame:
     return both.where((few >= similarity * many) & (common >= similarity * (F.size("a") + F.size("b") - common)))
 
 
-def verified_links(
-    pairs: DataFrame, sets: DataFrame, similarity: float, similar: Callable[[DataFrame, float], DataFrame] = similar_sets
+def set_values(items: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Row and value of every item of a column of arrays."""
+    return np.repeat(np.arange(len(items)), np.diff(items.offsets.to_numpy())), items.flatten().to_numpy()
+
+
+def block_groups(row: np.ndarray, value: np.ndarray, n: int, similarity: float) -> np.ndarray:
+    """The first row of each row's group, from all pairs of ``n`` rows with at least the given Jaccard similarity."""
+    _, value = np.unique(value, return_inverse=True)
+    cells = np.unique(value * n + row)
+    value, row = cells // n, cells % n
+    size = np.bincount(row, minlength=n)
+    often = np.bincount(value)[value] > 1
+    _, value = np.unique(value[often], return_inverse=True)
+    row, common = row[often], np.zeros((n, n))
+    for first in range(0, len(value) and value[-1] + 1, 8192):
+        part = slice(*np.searchsorted(value, [first, first + 8192]))
+        holds = np.zeros((n, 8192), np.float32)
+        holds[row[part], value[part] - first] = 1
+        common += holds @ holds.T
+    linked = (common >= similarity * (size[:, None] + size - common)) | np.eye(n, dtype=bool)
+    group = np.arange(n)
+    while True:
+        lower = np.where(linked, group, n).min(axis=1)
+        if (lower == group).all():
+            return group
+        group = lower
+
+
+def _blocks(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """``bucket, i, j, member``: blocks that bring together all members of a bucket that are in different groups."""
+    named = materialize(
+        shared.join(groups, F.col("member") == F.col("node"), "left").select("bucket", "member", F.coalesce("component", "member").alias("component"))
+    )
+    sizes = named.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("main")
+    )
+    # Members of the largest group need no comparison with each other; their halves come first.
+    halves = materialize(sizes.where("all > main.n").select(
+        "bucket", F.col("main.component").alias("main"),
+        F.ceil(F.col("main.n") / HALF).alias("a"), F.ceil((F.col("all") - F.col("main.n")) / HALF).alias("b"),
+    ))
+    inside, place = F.col("component") == F.col("main"), F.xxhash64("member")
+    half = F.when(inside, F.pmod(place, "a")).otherwise(F.col("a") + F.pmod(place, "b"))
+    placed = named.join(halves, "bucket").select("bucket", "member", half.alias("half"), F.when(inside, F.col("a")).otherwise(0).alias("low"), (F.col("a") + F.col("b") - 1).alias("high"))
+    met = placed.select("bucket", "member", "half", F.explode(F.sequence("low", "high")).alias("other")).where("half <> other")
+    return met.select("bucket", F.least("half", "other").alias("i"), F.greatest("half", "other").alias("j"), "member")
+
+
+def similar_groups(
+    shared: DataFrame, sets: DataFrame, similarity: float,
+    similar: Callable[[DataFrame, float], DataFrame] = similar_sets,
+    values: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]] = set_values,
 ) -> DataFrame:
-    """Pairs ``(u, v)`` of a written table whose members have at least the given similarity.
+    """``node, component``: groups linked by pairs that share a bucket and have at least the given similarity.
 
-    ``sets`` holds ``member`` and ``items``, what ``similar`` compares, once
-    per member.  Pairs with first members are compared first; a pair of
-    neighbours that both proved similar to the same first member needs no
-    comparison.
+    ``shared`` comes from ``shared_buckets``; ``sets`` is a written table of
+    ``member`` and ``items``, once per member.  ``similar`` compares the items
+    of given pairs, and ``values`` lists the set behind each of a column of items.
     """
-
-    def compare(some: DataFrame) -> DataFrame:
-        left = some.join(sets.select(F.col("member").alias("u"), F.col("items").alias("a")), "u")
-        both = left.join(sets.select(F.col("member").alias("v"), F.col("items").alias("b")), "v")
-        return similar(both, similarity).select("u", "v")
-
-    direct = materialize(compare(pairs.where("first")))
-    head = direct.groupBy(F.col("v").alias("member")).agg(F.min("u").alias("head"))
-    heads = [head.select(F.col("member").alias(c), F.col("head").alias(f"{c}_head")) for c in ("u", "v")]
-    open_pairs = (
-        pairs.where("NOT first").join(heads[0], "u", "left").join(heads[1], "v", "left")
-        .where("NOT coalesce(u_head, u) <=> coalesce(v_head, v)").select("u", "v")
-    )
-    return direct.union(compare(open_pairs))
+    heads = materialize(shared.groupBy("bucket").agg(F.max(F.struct("weight", "member")).alias("head")))
+    pairs = shared.join(heads, "bucket").where("member <> head.member").select(
+        F.least("member", "head.member").alias("u"), F.greatest("member", "head.member").alias("v")
+    ).distinct()
+    left = pairs.join(sets.select(F.col("member").alias("u"), F.col("items").alias("a")), "u")
+    both = left.join(sets.select(F.col("member").alias("v"), F.col("items").alias("b")), "v")
+    groups = materialize(connected_components(similar(both, similarity).select("u", "v")))
+
+    def link(block: pa.Table) -> pa.Table:
+        member = block.column("member").to_numpy()
+        group = block_groups(*values(block.column("items").combine_chunks()), len(member), similarity)
+        moved = group != np.arange(len(member))
+        return pa.table({"u": member[group[moved]], "v": member[moved]})
+
+    found = _blocks(shared, groups).join(sets, "member").groupBy("bucket", "i", "j").applyInArrow(link, "u long, v long")
+    return connected_components(found.union(groups))

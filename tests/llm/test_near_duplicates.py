@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
+
 from rivalry.llm.near_duplicates import keep_representatives, near_duplicate_classes
+from rivalry.llm.neighbours import block_groups
 from tests.llm.conftest import prose
 
 
@@ -64,3 +67,32 @@ def test_one_document_of_each_class_stays(corpus):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4, 7, 9]
     assert keep_representatives(corpus([])).count() == 0 and near_duplicate_classes(corpus([])).count() == 0
+
+
+def test_copies_that_resemble_only_their_original_are_one_class(corpus):
+    rng = random.Random(11)
+    original = prose(rng, 300)
+    texts = [original]
+    for i in range(400):
+        words = original.split()
+        for k in rng.sample(range(10, 290, 10), 5):
+            words[k] = f"changed{i}"
+        texts.append(" ".join(words))
+    assert all(similarity(original, t) >= 0.8 for t in texts)
+    assert sum(similarity(a, b) >= 0.8 for a, b in zip(texts[1:], texts[2:])) < 20
+    assert {r.class_id for r in near_duplicate_classes(corpus(list(enumerate(texts)))).collect()} == {0}
+
+
+def test_a_block_is_grouped_by_all_of_its_pairs():
+    rng = np.random.default_rng(12)
+    base = np.arange(40)
+    sets = [np.unique(np.where(rng.random(40) < 0.08, rng.integers(40, 90, 40), base + 100 * (i % 3))) for i in range(60)]
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            common = len(np.intersect1d(a, sets[j]))
+            if common >= 0.8 * (len(a) + len(sets[j]) - common):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    assert block_groups(row, np.concatenate(sets), len(sets), 0.8).tolist() == group
