@@ -24,7 +24,35 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("GPL-2.0-or-later",
+     'This program is free software; you can redistribute it and/or modify it under the terms of the GNU General '
+     'Public License as published by the Free Software Foundation; either version 2 of the License, or (at your '
+     'option) any later version.'),
+    ("GPL-3.0-or-later",
+     'This program is free software: you can redistribute it and/or modify it under the terms of the GNU General '
+     'Public License as published by the Free Software Foundation; either version 3 of the License, or (at your '
+     'option) any later version.'),
+    ("LGPL-2.1-or-later",
+     'This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser '
+     'General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at '
+     'your option) any later version.'),
+    ("LGPL-3.0-or-later",
+     'This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser '
+     'General Public License as published by the Free Software Foundation; either version 3 of the License, or (at '
+     'your option) any later version.'),
+    ("Apache-2.0",
+     'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+     'with the License.'),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0",
+     'This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was '
+     'not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.'),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
 )
+#: What follows is advice on using the licence, which many copies leave out.
+END = "END OF TERMS AND CONDITIONS"
 #: Spellings that licence matching treats as equal.
 SPELLINGS = (
     ("licence", "license"), ("sub-license", "sublicense"), ("non-commercial", "noncommercial"),
@@ -48,9 +76,18 @@ def _digest(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``licence, text`` of the notices above and of the licence files next to this module."""
-    files = sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))
-    return spark.createDataFrame([*NOTICES, *((f.stem, f.read_text("utf-8")) for f in files)], "licence string, text string")
+    """``licence, text`` of the notices above and of the licence files next to this module.
+
+    A file is named by its licence; what follows an underscore tells wordings
+    of one licence apart.  Texts with advice after their terms are also known
+    without it, with or without the line that ends the terms.
+    """
+    known = list(NOTICES)
+    for file in sorted((Path(__file__).parent / "licence_texts").glob("*.txt")):
+        licence, text = file.stem.split("_")[0], file.read_text("utf-8")
+        terms, end, _ = text.partition(END)
+        known += [(licence, part) for part in dict.fromkeys((text, terms + end, terms))]
+    return spark.createDataFrame(known, "licence string, text string")
 
 
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
