@@ -49,30 +49,31 @@ def repeated_window_words(ids: np.ndarray, width: int = 3) -> int:
 
 
 def _measure(batch: pa.RecordBatch):
-    """Text measures and, for each distinct line of a text, its hash and how many words its copies hold."""
+    """Text measures and, for each distinct line of a text, its hash, how many words its copies hold and their line numbers."""
     memo = _measure.__dict__.setdefault("memo", Memo(_hash))
     texts = utf8(batch, "text")
     points = pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_pylist()
     out = {k: [] for k in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines")}
     for text, chars in zip(texts, points):
         words = text.split()
-        seen: dict[int, int] = {}
+        seen: dict[int, tuple[int, list[int]]] = {}
         dup, raw = 0, set()
-        for line in text.split(b"\n"):
+        for place, line in enumerate(text.split(b"\n")):
             parts = line.split()
             if parts:
                 dup += line in raw
                 raw.add(line)
                 key = xxhash.xxh3_64_intdigest(b" ".join(parts).lower()) - (1 << 63)
-                seen[key] = seen.get(key, 0) + len(parts)
+                n, places = seen.get(key, (0, []))
+                seen[key] = n + len(parts), [*places, place]
         out["n_words"].append(len(words))
         out["word_chars"].append(chars - len(text) + len(text.translate(None, WORD_BREAKS)))
         out["n_symbols"].append(len(text) - len(text.translate(None, SYMBOLS)))
         out["n_dup_lines"].append(dup)
         ids = np.fromiter(map(memo.__getitem__, words), np.uint64, len(words))
         out["n_repeat_words"].append(repeated_window_words(ids))
-        out["lines"].append([{"line": k, "words": n} for k, n in seen.items()])
-    yield {"key": batch.column("key"), "doc_id": batch.column("doc_id"), "host": batch.column("host"), "text_key": batch.column("text_key"), **out}
+        out["lines"].append([{"line": k, "words": n, "places": places} for k, (n, places) in seen.items()])
+    yield {"key": batch.column("key"), "doc_id": batch.column("doc_id"), "host": batch.column("host"), "text_key": batch.column("text_key"), "text": batch.column("text"), **out}
 
 
 def judge_documents(
@@ -83,11 +84,12 @@ def judge_documents(
     min_words: int = 50,
     max_repeated: float = 0.5,
 ) -> DataFrame:
-    """Base measures, words lost to host boilerplate and a verdict for every row of ``docs``.
+    """Every row of ``docs`` with its host's boilerplate lines removed from ``text``, base measures and a verdict.
 
     A line is boilerplate on a host if more than ``base_docs + host_share * n``
-    of the host's ``n`` distinct texts hold it.  Needs ``doc_id``, ``text`` and
-    ``source``; other columns are ignored.  Null texts count as empty and fail
+    of the host's ``n`` distinct texts hold it.  The measures are those of the
+    text before the removal; ``n_boilerplate_words`` counts the words removed.  Needs ``doc_id``, ``text`` and
+    ``source``; other columns are ignored.  Null texts stay null, count as empty and fail
     the base rules; rows without a source form one host.  Repeated rows each get the same verdict.
     An empty table gives an empty result.
     """
@@ -99,8 +101,8 @@ def judge_documents(
         "text",
     )
     schema = (
-        "key long, doc_id long, host long, text_key long, n_words long, word_chars long, n_symbols long, "
-        "n_dup_lines long, n_repeat_words long, lines array<struct<line:long,words:long>>"
+        "key long, doc_id long, host long, text_key long, text string, n_words long, word_chars long, n_symbols long, "
+        "n_dup_lines long, n_repeat_words long, lines array<struct<line:long,words:long,places:array<int>>>"
     )
     measured = materialize(map_arrow(rows, _measure, schema))
     # One row per text, host and bucket of keys first, then per line: copies add nothing.
@@ -117,21 +119,23 @@ def judge_documents(
     )
     lost = (
         measured.select("key", "host", F.explode("lines").alias("l"))
-        .select("key", "host", "l.line", "l.words")
+        .select("key", "host", "l.line", "l.words", "l.places")
         .distinct()
         .join(common, ["host", "line"])
         .groupBy("key")
-        .agg(F.sum("words").alias("n_boilerplate_words"))
+        .agg(F.sum("words").alias("n_boilerplate_words"), F.flatten(F.collect_list("places")).alias("removed"))
     )
+    left = F.filter(F.split("text", "\n", -1), lambda line, k: ~F.array_contains("removed", k))
     n = F.col("n_words")
     failed = (n < min_words) | (F.col("n_repeat_words") > max_repeated * n)
     return (
         measured.drop("lines", "host", "text_key")
         .join(lost, "key", "left")
+        .withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
         .withColumn("n_boilerplate_words", F.coalesce("n_boilerplate_words", F.lit(0)))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (F.col("n_boilerplate_words") <= max_removed * n))
-        .drop("key")
+        .drop("key", "removed")
     )
 
 

@@ -50,5 +50,15 @@ def test_lines_shared_on_a_host_deplete_documents(corpus):
     assert got[0].n_boilerplate_words == 60 and got[100].n_boilerplate_words == 0
 
 
+def test_shared_lines_leave_the_text(corpus):
+    rng = random.Random(4)
+    bodies = [prose(rng, 60) for _ in range(6)]
+    rows = [(i, f"Home  About\n{b}\n\nhome about\nown line {i}\nContact", "a") for i, b in enumerate(bodies)]
+    rows += [(10, f"Home About\n{bodies[0]}", "b"), (11, None, "a"), (0, rows[0][1], "a")]
+    got = [(r.doc_id, r.text) for r in judge_documents(corpus(rows), base_docs=3).collect()]
+    expected = [(i, f"{b}\n\nown line {i}") for i, b in enumerate(bodies)]
+    assert sorted(got, key=str) == sorted([*expected, expected[0], (10, rows[6][1]), (11, None)], key=str)
+
+
 def test_empty_table(corpus):
     assert judge_documents(corpus([])).count() == 0
