@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from rivalry.operators import matchups as M
 from rivalry.operators import quality as Qu
 from rivalry.operators.qualify import qualify_matches
+from rivalry.plans import apply
 from rivalry.plans import ingest as I
+from rivalry.plans.apply import store_set
 from rivalry.session import run_folder
 from rivalry.sources import feed, store
 from rivalry.sources.tables import Tables
+from rivalry.sources.versions import TableSet
 
 
 def decode_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,6 +93,13 @@ def incremental_matchup_refresh(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def apply_feed_pages(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
+    """Take all feed pages into the match store at ``place`` (a new one by default); returns its ledger."""
+    t = Tables(spark, tables_dir)
+    store = store_set(TableSet(spark, place or run_folder(spark, "store")), t.path("replays"))
+    return apply.apply_feed_pages(store, t.feed_pages())
+
+
 def dedup_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per match id; all store columns plus the copy count are written."""
     t = Tables(spark, tables_dir)

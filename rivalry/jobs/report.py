@@ -8,9 +8,12 @@ from rivalry.operators import dims
 from rivalry.operators import matchups as M
 from rivalry.operators import report as R
 from rivalry.plans import aggregate as A
+from rivalry.plans import publish
 from rivalry.plans import report as P
-from rivalry.session import materialize, run_folder
+from rivalry.schemas import MATCHUP_SCHEMA
+from rivalry.session import fixed_folder, materialize, run_folder
 from rivalry.sources.tables import Tables
+from rivalry.sources.versions import TableSet
 
 # The character dimension bounds the pivot's column count.
 
@@ -101,10 +104,28 @@ def aggregate_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.aggregate_run(spark, t.path("replays"), t.path("releases"), t.path("fighters"), out)
 
 
-def build_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Aggregate, then build the report from the stored matchup table."""
+def results_set(spark: SparkSession, place: str | None = None) -> TableSet:
+    """The published result tables; by default in the shared folder, where every run finds them."""
+    return TableSet(spark, place or fixed_folder(spark, "results"))
+
+
+def publish_results(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
+    """Publish the nightly aggregates, and count what each published table holds."""
+    t = Tables(spark, tables_dir)
+    results = results_set(spark, place)
+    publish.publish_results(results, t.replays(), t.releases(), t.fighters())
+    return publish.published_facts(results)
+
+
+def build_report(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
+    """Build the report from published results.
+
+    With ``place`` the set published there is used as it is, without reading
+    the match store; otherwise the aggregates are made first, in a new set.
+    """
     t = Tables(spark, tables_dir)
-    agg_out = run_folder(spark, "aggregate")
-    A.aggregate_run(spark, t.path("replays"), t.path("releases"), t.path("fighters"), agg_out)
-    out = run_folder(spark, "report")
-    return P.build_report(spark, A.outputs_under(agg_out).matchup_diffs, t.path("releases"), out)
+    results = TableSet(spark, place or run_folder(spark, "aggregate"))
+    if not place:
+        publish.publish_results(results, t.replays(), t.releases(), t.fighters())
+    diffs = results.read("matchup_diffs", MATCHUP_SCHEMA)
+    return P.build_report(diffs, t.releases(), run_folder(spark, "report"))

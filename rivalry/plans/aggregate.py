@@ -87,14 +87,18 @@ def aggregate_run(
 
     summary_path = f"{out_folder.rstrip('/')}/summary"
     store.write_table(nightly_summary(matches, releases), summary_path)
-    summary = spark.read.parquet(summary_path)
+    for name, table in result_tables(spark.read.parquet(summary_path), fighters).items():
+        store.write_table(table, getattr(out, name))
+    return store.read_table(spark, out.matchup_diffs, MATCHUP_SCHEMA)
+
 
-    weekly = summary.where(F.col("part") == "weekly").select(
-        "year", "week", F.col("n").alias("n_games")
-    ).orderBy("year", "week")
-    store.write_table(weekly, out.weekly_volume)
+def result_tables(summary: DataFrame, fighters: DataFrame) -> dict[str, DataFrame]:
+    """The three result tables by name, derived from a stored ``nightly_summary``."""
+    weekly = summary.where(F.col("part") == "weekly").select("year", "week", F.col("n").alias("n_games"))
     era = summary.where(F.col("part") == "era").select(M.ERA, F.col("n").alias("n_games_for_version"))
-    store.write_table(era, out.era_volume)
     counts = summary.where(F.col("part") == "pairs").select(M.ERA, "p1_chara_id", "p2_chara_id", "winner", "n")
-    store.write_table(M.matchups_checked(counts, fighters), out.matchup_diffs)
-    return store.read_table(spark, out.matchup_diffs, MATCHUP_SCHEMA)
+    return {
+        "weekly_volume": weekly.orderBy("year", "week"),
+        "era_volume": era,
+        "matchup_diffs": M.matchups_checked(counts, fighters),
+    }

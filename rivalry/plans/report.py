@@ -10,14 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivalry.operators import report as R
 from rivalry.operators.dims import list_eras
-from rivalry.schemas import MATCHUP_SCHEMA
 from rivalry.sources import store
-from rivalry.sources.tables import read_releases
 
 BUILD_COLUMNS = [
     "significant_version",
@@ -50,10 +48,12 @@ def report_cells(diffs: DataFrame, releases: DataFrame) -> DataFrame:
     return R.attach_release(cells, releases).select(*BUILD_COLUMNS, "summary")
 
 
-def build_report(spark: SparkSession, matchups_path: str, releases_path: str, out_folder: str) -> DataFrame:
-    """Write the report tables and return the difference cells, read back."""
-    diffs = store.read_table(spark, matchups_path, MATCHUP_SCHEMA)
-    releases = read_releases(spark, releases_path)
+def build_report(diffs: DataFrame, releases: DataFrame, out_folder: str) -> DataFrame:
+    """Write the report tables and return the difference cells, read back.
+
+    ``diffs`` is the stored matchup table; the match store isn't read.
+    """
+    spark = diffs.sparkSession
     out = outputs_under(out_folder)
     store.write_table(report_cells(diffs, releases), out.diff_cells, ["significant_version"])
     store.write_table(R.heatmap_volume_cells(diffs), out.volume_cells, ["significant_version"])

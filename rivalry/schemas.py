@@ -93,3 +93,10 @@ MATCHUP_SCHEMA = T.StructType(
         T.StructField("significant_version", _STR, True),
     ]
 )
+
+RESULT_SCHEMAS: dict[str, T.StructType | str] = {
+    "weekly_volume": "year int, week int, n_games long",
+    "era_volume": "significant_version string, n_games_for_version long",
+    "matchup_diffs": MATCHUP_SCHEMA,
+}
+"""The published result tables."""

@@ -45,6 +45,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def fixed_folder(spark: SparkSession, name: str) -> str:
+    """The folder ``name`` that later runs and other sessions find again.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names; where that is
+    not set, in the session's own checkpoint folder, which ends with it.
+    """
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{shared.rstrip('/')}/rivalry/{name}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")

@@ -28,6 +28,19 @@ def _field_type(t) -> str:
     return t.simpleString()
 
 
+def fetched_records(pages: DataFrame, carry: list[str]) -> DataFrame:
+    """Every fetch with ``reason`` as in :func:`classify_pages`, one row per record of a good page.
+
+    A fetch without records, good or bad, gives one row with ``is_record``
+    false and null fields, so counts per fetch need no second parse.
+    """
+    rows = classify_pages(pages).select(*carry, "reason", F.explode_outer(F.col(_ARRAY)).alias("_element"))
+    is_object = F.coalesce(F.startswith(F.schema_of_variant(F.col("_element")), F.lit("OBJECT")), F.lit(False))
+    fields = [F.when(is_object, value) for value in _fields()]
+    names = [name for name, _ in RECORD_FIELDS]
+    return rows.select(*carry, "reason", is_object.alias("is_record"), *[f.alias(n) for f, n in zip(fields, names)])
+
+
 def _page_array(parse, body: str = "body") -> tuple[F.Column, F.Column]:
     """Whether a body is one JSON value, and its elements if that is an array.
 
@@ -63,13 +76,14 @@ def quarantine_bad_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def _fields() -> list[F.Column]:
+    """The match columns of the record in ``_element``, in stored order."""
+    return [F.try_variant_get(F.col("_element"), f"$.{name}", _field_type(t)) for name, t in RECORD_FIELDS]
+
+
 def _records_from(elements: DataFrame, carry: list[str]) -> DataFrame:
     is_object = F.startswith(F.schema_of_variant(F.col("_element")), F.lit("OBJECT"))
-    fields = [
-        F.try_variant_get(F.col("_element"), f"$.{name}", _field_type(t)).alias(name)
-        for name, t in RECORD_FIELDS
-    ]
-    return elements.where(is_object).select(*carry, *fields)
+    return elements.where(is_object).select(*carry, *[f.alias(n) for f, (n, _) in zip(_fields(), RECORD_FIELDS)])
 
 
 def page_records(pages: DataFrame, carry: tuple[str, ...] = ("fetch_id", "cursor")) -> DataFrame:
