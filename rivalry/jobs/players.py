@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rivalry.operators import cohorts as C
 from rivalry.operators import players as P
+from rivalry.operators.dims import assign_eras, era_openers
 from rivalry.operators.qualify import qualify_matches
-from rivalry.session import run_folder
-from rivalry.sources import store
+from rivalry.plans import names as N
+from rivalry.session import materialize, run_folder
 from rivalry.sources.tables import Tables
+from rivalry.sources.versions import TableSet
 
 
 def player_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,10 +61,29 @@ def rating_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.rating_consistency_check(Tables(spark, tables_dir).replays())
 
 
+def player_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each week's new players who still play in each later week."""
+    return C.player_retention(Tables(spark, tables_dir).replays())
+
+
+def main_character_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main characters that players kept, changed, dropped or took up from one era to the next."""
+    t = Tables(spark, tables_dir)
+    releases = t.releases()
+    # Read twice, for the eras that have mains and for the mains: stage them (one row per player and era).
+    mains = materialize(C.era_mains(t.replays(), assign_eras(releases)))
+    return C.main_character_migration(mains, era_openers(releases))
+
+
 def player_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Name periods per player, merged into a stored dimension in a fresh folder."""
-    fresh = P.player_name_history(Tables(spark, tables_dir).replays())
-    out = f"{run_folder(spark, 'names')}/player_names"
-    stored = fresh.limit(0)
-    store.write_table(P.merge_name_history(stored, fresh), out)
-    return store.read_table(spark, out)
+    """Name periods per player, as stored in a new history."""
+    t = Tables(spark, tables_dir)
+    names = N.begin_history(TableSet(spark, run_folder(spark, "names")), t.path("replays"))
+    return names.read("names", N.NAMES_SCHEMA).drop("period_no")
+
+
+def refresh_name_history(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
+    """Bring the name history at ``place`` (a new one by default) up to date with the feed pages."""
+    t = Tables(spark, tables_dir)
+    names = N.begin_history(TableSet(spark, place or run_folder(spark, "names")), t.path("replays"))
+    return N.refresh_history(names, t.feed_pages())

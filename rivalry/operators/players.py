@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rivalry.functions.rates import centered_rate
 from rivalry.operators.qualify import is_decisive
-from rivalry.operators.sequence import DAY, add_bucket, with_previous, with_running_count
+from rivalry.operators.sequence import DAY, add_bucket, value_runs, with_previous, with_running_count
 from rivalry.session import materialize
 
 SESSION_GAP = 1800
@@ -27,6 +27,7 @@ REMATCH_GAP = 600
 BUCKET_SECONDS = DAY
 SEAT_FIELDS = ("user_id", "chara_id", "rank", "name", "polaris_id", "rating_before", "rating_change")
 ORDER = ["battle_at", "battle_id"]
+NAME_COLUMNS = ["battle_at", "p1_user_id", "p1_name", "p2_user_id", "p2_name"]
 
 
 def first_copies(matches: DataFrame, columns: list[str]) -> DataFrame:
@@ -230,33 +231,29 @@ def rating_consistency_check(matches: DataFrame, bucket_seconds: int = BUCKET_SE
 
 def player_name_history(matches: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Periods of each display name per player: maximal runs of one name in time order."""
-    a = materialize(add_bucket(appearances(matches).select("user_id", *ORDER, "name"), width=bucket_seconds))
-    p = materialize(with_previous(a, ["user_id"], ORDER, ["name"]))
-    p = p.withColumn("_new", ~F.col("_has_prev") | ~F.col("name").eqNullSafe(F.col("prev_name")))
-    s = with_running_count(p, ["user_id"], ORDER, "_new", "_period")
-    periods = s.groupBy("user_id", "_period").agg(
-        F.min_by("name", F.struct(*ORDER)).alias("name"),
-        F.min("battle_at").alias("valid_from"),
-        F.count(F.lit(1)).alias("n_games"),
-    )
-    # Periods per player change only with a rename, so this window is small.
-    nxt = F.lead("valid_from").over(Window.partitionBy("user_id").orderBy("_period"))
-    return periods.select(
-        "user_id",
-        "name",
-        "valid_from",
-        nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
-        "n_games",
-    )
+    return name_periods(named_seats(first_copies(matches, NAME_COLUMNS)), bucket_seconds)
 
 
-def merge_name_history(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Merge freshly derived name periods into the stored dimension.
+def named_seats(matches: DataFrame) -> DataFrame:
+    """``user_id`` and ``name`` of both seats of each match, null players left out."""
+    seats = [F.struct(F.lit(i).alias("seat"), F.col(f"p{i}_user_id").alias("user_id"), F.col(f"p{i}_name").alias("name")) for i in (1, 2)]
+    return matches.select(*ORDER, F.inline(F.array(*seats))).where("user_id IS NOT NULL")
 
-    Closed stored periods are kept as they are; everything else (the stored
-    current period and anything newer) comes from ``fresh``.
+
+def name_periods(seats: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Numbered name periods of the players of ``seats`` (:func:`named_seats`).
+
+    A period lasts until the next one begins, so periods never overlap.
     """
-    closed = stored.where(~F.col("is_current"))
-    newer = fresh.join(closed.select("user_id", "valid_from"), ["user_id", "valid_from"], "left_anti")
-    return closed.unionByName(newer)
+    runs = value_runs(add_bucket(seats, width=bucket_seconds), ["user_id"], [*ORDER, "seat"], "name")
+    # Periods per player change only with a rename, so this window is small.
+    after = F.lead("first_at").over(Window.partitionBy("user_id").orderBy("run"))
+    return runs.select(
+        "user_id",
+        F.col("run").alias("period_no"),
+        "name",
+        F.col("first_at").alias("valid_from"),
+        after.alias("valid_to"),
+        after.isNull().alias("is_current"),
+        F.col("n_rows").alias("n_games"),
+    )

@@ -7,10 +7,11 @@ bucket boundaries through a small per-bucket table, whose size per key is
 bounded by the number of buckets in the time span (a few thousand days),
 not by how many rows the key has.
 
-Two primitives cover the sequential operators:
+Three primitives cover the sequential operators:
 
 * :func:`with_previous` — the previous row's values within the key.
 * :func:`with_running_count` — a running count of a flag within the key.
+* :func:`value_runs` — maximal runs of one value within the key.
 """
 
 from __future__ import annotations
@@ -76,3 +77,29 @@ def with_running_count(df: DataFrame, key: list[str], order: list[str], flag: st
         .withColumn(out, F.col("_offset") + F.col("_local_count"))
         .drop("_offset", "_local_count")
     )
+
+
+def value_runs(df: DataFrame, key: list[str], order: list[str], value: str) -> DataFrame:
+    """Maximal runs of rows with the same ``value`` (null equals null) in each key's order.
+
+    Returns the key, ``run`` (1, 2, ...), ``value``, ``first_at`` (the first
+    order column where the run begins) and ``n_rows``.  Rows must carry
+    :data:`BUCKET`.  Each bucket is reduced to its own runs first, so a whole
+    key is only ever seen as a few runs per bucket.
+    """
+
+    def numbered(rows: DataFrame, within: list[str], by: list[Column], name: str) -> DataFrame:
+        window = Window.partitionBy(*within).orderBy(*by)
+        before = F.lag(F.struct(value)).over(window)
+        starts = before.isNull() | ~before[value].eqNullSafe(F.col(value))
+        return rows.withColumn("_starts", starts.cast("int")).withColumn(name, F.sum("_starts").over(window).cast("int"))
+
+    inner = numbered(df.withColumn("first_at", F.col(order[0])), [*key, BUCKET], _order(order), "_piece")
+    pieces = inner.groupBy(*key, BUCKET, "_piece").agg(
+        F.first(value).alias(value), F.min("first_at").alias("first_at"), F.count(F.lit(1)).alias("n_rows")
+    )
+    return (
+        numbered(pieces, key, [F.col(BUCKET), F.col("_piece")], "run")
+        .groupBy(*key, "run")
+        .agg(F.first(value).alias(value), F.min("first_at").alias("first_at"), F.sum("n_rows").alias("n_rows"))
+    )

@@ -22,6 +22,7 @@ PAGE_STEP = 700
 HISTORY_START = "2024-03-27"
 
 _ARRAY = "_page_array"
+_IS_JSON = "_is_json"
 
 
 def _field_type(t) -> str:
@@ -41,14 +42,24 @@ def fetched_records(pages: DataFrame, carry: list[str]) -> DataFrame:
     return rows.select(*carry, "reason", is_object.alias("is_record"), *[f.alias(n) for f, n in zip(fields, names)])
 
 
-def _page_array(parse, body: str = "body") -> tuple[F.Column, F.Column]:
-    """Whether a body is one JSON value, and its elements if that is an array.
+def _parsed(pages: DataFrame) -> DataFrame:
+    """Adds whether each status-200 body is one JSON value, and its elements if that is an array.
 
-    Parsers stop at the end of the first value.  Inside an outer array, with
-    a last element of ours, text after the value makes the whole invalid.
+    Parsers stop at the end of the first value.  So the body is parsed inside
+    an outer array whose last element is the body's own digest: it comes out
+    second only if the body is exactly one value, as no text holds its digest.
+    Objects may repeat a key; its last value counts.
     """
-    outer = F.try_variant_get(parse(F.concat(F.lit("["), F.col(body), F.lit(",0]"))), "$", "array<variant>")
-    return F.coalesce(F.size(outer) == 2, F.lit(False)), F.try_variant_get(outer[0], "$", "array<variant>")
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    seal = F.sha2("body", 256)
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"'), seal, F.lit('"]')))
+    sealed = F.try_variant_get(F.col("_whole"), "$[1]", "string") == seal
+    return (
+        pages.withColumn("_whole", F.when(F.col("status") == 200, whole))
+        .withColumn(_IS_JSON, F.coalesce(sealed, F.lit(False)))
+        .withColumn(_ARRAY, F.when(F.col(_IS_JSON), F.try_variant_get(F.col("_whole"), "$[0]", "array<variant>")))
+        .drop("_whole")
+    )
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:
@@ -57,14 +68,12 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     Reasons, checked in order: ``status`` (not 200), ``invalid_json``,
     ``not_array``.
     """
-    is_json, elements = _page_array(F.try_parse_json)
-    parsed = pages.withColumn(_ARRAY, F.when((F.col("status") == 200) & is_json, elements))
     reason = (
         F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("status"))
-        .when(~is_json, F.lit("invalid_json"))
+        .when(~F.col(_IS_JSON), F.lit("invalid_json"))
         .when(F.col(_ARRAY).isNull(), F.lit("not_array"))
     )
-    return parsed.withColumn("reason", reason)
+    return _parsed(pages).withColumn("reason", reason).drop(_IS_JSON)
 
 
 def quarantine_bad_pages(pages: DataFrame) -> DataFrame:
@@ -91,8 +100,8 @@ def page_records(pages: DataFrame, carry: tuple[str, ...] = ("fetch_id", "cursor
 
     Bad pages contribute nothing; list them with :func:`quarantine_bad_pages`.
     """
-    good = classify_pages(pages).where(F.col("reason").isNull())
-    elements = good.select(*carry, F.explode(F.col(_ARRAY)).alias("_element"))
+    # An outer explode: for a plain one Spark would parse each body twice, first to see whether it has elements.
+    elements = _parsed(pages).select(*carry, F.explode_outer(F.col(_ARRAY)).alias("_element"))
     return _records_from(elements, list(carry))
 
 
@@ -100,13 +109,14 @@ def decode_pages(pages: DataFrame, on_invalid: str = "skip") -> DataFrame:
     """Records of every status-200 page: ``fetch_id, cursor`` and the 30 record columns.
 
     With ``on_invalid="fail"`` a status-200 body that is not valid JSON fails
-    the job; with ``"skip"`` it is left out (and reported by the quarantine).
-    Valid JSON that is not an array gives no rows either way.
+    the job, naming its fetch; with ``"skip"`` it is left out (and reported by
+    the quarantine).  Valid JSON that is not an array gives no rows either way.
     """
-    ok = pages.where(F.col("status") == 200)
-    parse = F.parse_json if on_invalid == "fail" else F.try_parse_json
-    is_json, elements = _page_array(parse)
-    elements = ok.select("fetch_id", "cursor", F.explode(F.when(is_json, elements)).alias("_element"))
+    if on_invalid != "fail":
+        return page_records(pages)
+    told = F.concat(F.lit("the body of fetch "), F.col("fetch_id").cast("string"), F.lit(" is not valid JSON"))
+    checked = F.when((F.col("status") == 200) & ~F.col(_IS_JSON), F.raise_error(told)).otherwise(F.col(_ARRAY))
+    elements = _parsed(pages).select("fetch_id", "cursor", F.explode_outer(checked).alias("_element"))
     return _records_from(elements, ["fetch_id", "cursor"])
 
 

@@ -139,13 +139,3 @@ def test_previous_and_running_count_cross_buckets(spark):
     c = with_running_count(p, ["key"], ["t"], "f", "n")
     got = [(r.t, r.prev_t, r.n) for r in c.orderBy("t").collect()]
     assert got == [(5, None, 0), (10, 5, 0), (DAY + 1, 10, 0), (3 * DAY + 7, DAY + 1, 0), (3 * DAY + 9, 3 * DAY + 7, 1)]
-
-
-def test_name_history_merge_keeps_closed_periods(spark):
-    schema = "user_id long, name string, valid_from long, valid_to long, is_current boolean, n_games long"
-    stored = spark.createDataFrame([(1, "old", 10, 20, False, 3), (1, "mid", 20, None, True, 2)], schema)
-    fresh = spark.createDataFrame(
-        [(1, "OLD", 10, 20, False, 9), (1, "mid", 20, 40, False, 4), (1, "new", 40, None, True, 1)], schema
-    )
-    got = sorted(tuple(r) for r in P.merge_name_history(stored, fresh).collect())
-    assert got == [(1, "mid", 20, 40, False, 4), (1, "new", 40, None, True, 1), (1, "old", 10, 20, False, 3)]
