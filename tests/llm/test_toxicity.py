@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import random
+import zlib
+from collections import Counter, defaultdict
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from rivalry.llm import toxicity as T
 from rivalry.llm.toxicity import fit_toxicity
 from tests.llm.conftest import prose
 
@@ -42,3 +48,51 @@ def test_without_labels_nothing_is_toxic(spark, corpus):
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert all(r[0] < 0.5 for r in docs.select(model.score(F.col("text"))).collect())
     assert corpus([]).select(model.score(F.col("text"))).count() == 0
+
+
+def plain_ratio(words: dict[str, tuple[int, int]], judged: str) -> float:
+    """The word ratio straight from the definition, with counts in dictionaries."""
+
+    def grams(word):
+        signs = f"\2{word}\3"
+        return [(signs[max(0, i - T.CONTEXT) : i], signs[i]) for i in range(1, len(signs))]
+
+    own, shared = (defaultdict(Counter), defaultdict(Counter)), defaultdict(Counter)
+    for word, counts in words.items():
+        for context, sign in grams(word):
+            for side in (0, 1):
+                own[side][context][sign] += counts[side]
+            shared[context][sign] += sum(counts)
+    for length in range(T.CONTEXT, 0, -1):  # shorter contexts count their different longer ones
+        for context, sign in [(c, s) for c, found in shared.items() if len(c) == length for s in found]:
+            shared[context[1:]][sign] += 1
+
+    def below(context, sign):
+        rest = below(context[1:], sign) if context else 1 / T.SIGNS
+        if context not in shared:
+            return rest
+        found = shared[context]
+        return (max(found[sign] - T.DISCOUNT, 0) + T.DISCOUNT * len([n for n in found.values() if n]) * rest) / found.total()
+
+    def chance(side, context, sign):
+        found = own[side][context]
+        left = T.SHARED + T.DISCOUNT * len([n for n in found.values() if n])
+        return (max(found[sign] - T.DISCOUNT, 0) + left * below(context, sign)) / (found.total() + T.SHARED)
+
+    return sum(math.log(chance(1, *g) / chance(0, *g)) for g in grams(judged))
+
+
+def test_word_ratios_match_plain_kneser_ney():
+    """Made-up words in several scripts; new ones share beginnings with known ones or nothing at all."""
+    rng = random.Random(4)
+    words = {"".join(rng.choice("abcé日") for _ in range(rng.randint(1, 12))): (rng.randint(0, 5), rng.randint(1, 4)) for _ in range(60)}
+    words["never"] = (0, 0)
+    ratios = T.fit_words(list(words), *np.array(list(words.values())).T)
+    judged = [*words, "abc", "aaaaaaaaaaaaaaaaaa", "zzz", "日b"]
+    assert ratios(judged) == pytest.approx([plain_ratio({w: n for w, n in words.items() if sum(n)}, w) for w in judged], abs=1e-4)
+
+
+def test_held_out_rule(spark):
+    ids = [0, 1, 5, 17, 123456789, None]
+    got = [r[0] for r in spark.createDataFrame([(i,) for i in ids], "doc_id long").select(T.held_out()).collect()]
+    assert got == [i is not None and zlib.crc32(str(i).encode()) % 5 == 0 for i in ids]
