@@ -15,6 +15,7 @@ import heapq
 import json
 import os
 import re
+import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
 from itertools import chain
@@ -59,7 +60,7 @@ def cut_text(text: str) -> list[str]:
     return [first, *[" " + word for word in rest]]
 
 
-def numbered(lists: list[list[str]]) -> tuple[list[str], np.ndarray, np.ndarray]:
+def numbered(lists: list[list]) -> tuple[list, np.ndarray, np.ndarray]:
     """Distinct strings of all lists, the number of each string in order, and the bounds of each list."""
     distinct = list(dict.fromkeys(chain.from_iterable(lists)))
     number = dict(zip(distinct, range(len(distinct))))
@@ -161,14 +162,26 @@ def byte_signs() -> list[str]:
     return [chr(b if b in prints else next(other)) for b in range(256)]
 
 
+def read_vocabulary(file: str) -> dict:
+    """A vocabulary file of the ``tokenizers`` format."""
+    with open(file, encoding="utf-8") as f:
+        return json.load(f)
+
+
+def file_merger(saved: dict) -> PairMerger:
+    """The merges of a vocabulary file, in the file's order."""
+    vocab, merges = saved["model"]["vocab"], saved["model"]["merges"]
+    merges = [m.split(" ") if isinstance(m, str) else m for m in merges]
+    left, right, merged = ([vocab[t] for t in tokens] for tokens in zip(*[(a, b, a + b) for a, b in merges]))
+    return PairMerger(np.array(left), np.array(right), np.arange(len(merges)), np.array(merged))
+
+
 class ByteVocabulary:
     """A byte-level vocabulary file of the ``tokenizers`` format."""
 
     def __init__(self, file: str):
-        with open(file, encoding="utf-8") as f:
-            saved = json.load(f)
-        vocab, merges = saved["model"]["vocab"], saved["model"]["merges"]
-        merges = [m.split(" ") if isinstance(m, str) else m for m in merges]
+        saved = read_vocabulary(file)
+        vocab = saved["model"]["vocab"]
         signs = byte_signs()
         byte = {ord(sign): b for b, sign in enumerate(signs)}
         self.first = np.array([vocab[s] for s in signs], np.int32)
@@ -178,10 +191,7 @@ class ByteVocabulary:
             self.bytes[i] = bytes(byte[ord(c)] for c in token)
         for token, i in self.special.items():
             self.bytes[i] = token.encode()
-        self.merger = PairMerger(
-            np.array([vocab[a] for a, _ in merges]), np.array([vocab[b] for _, b in merges]),
-            np.arange(len(merges)), np.array([vocab[a + b] for a, b in merges]),
-        )
+        self.merger = file_merger(saved)
         self.find_words = regex.compile(WORDS).findall
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
 
@@ -230,6 +240,56 @@ class ByteVocabulary:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
+class WordVocabulary:
+    """A byte-level vocabulary file that drops case and white space and has tokens of their own for word ends."""
+
+    def __init__(self, file: str):
+        from tokenizers import Tokenizer
+
+        saved = read_vocabulary(file)
+        vocab, end = saved["model"]["vocab"], saved["model"]["end_of_word_suffix"]
+        self.inner = np.array([vocab[s] for s in byte_signs()], np.int32)
+        self.last = np.array([vocab[s + end] for s in byte_signs()], np.int32)
+        self.merger = file_merger(saved)
+        pattern = saved["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.find_words = regex.compile(pattern + "| ").findall
+        self.special = [t["content"].encode() for t in saved["added_tokens"]]
+        self.library = Tokenizer.from_file(file)
+
+    def tokens(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of many pieces without white space, end to end, and the bounds of each piece's."""
+        text = unicodedata.normalize("NFC", b" ".join(pieces).decode("utf-8", "replace"))
+        # Letters lose their case one by one; Python alone would write a word's last sigma differently.
+        found = self.find_words(text.replace("Σ", "σ").lower())
+        breaks = np.fromiter(map(" ".__eq__, found), bool, len(found))
+        words = [w for w in found if w != " "]
+        data = np.frombuffer("".join(words).encode(), np.uint8)
+        signs = np.r_[np.flatnonzero(data & 0xC0 != 0x80), len(data)]
+        bounds = signs[bounds_of(map(len, words))]
+        parts = self.inner[data]
+        parts[bounds[1:] - 1] = self.last[data[bounds[1:] - 1]]
+        ids, bounds = self.merger(parts, bounds)
+        words_before = np.r_[0, np.flatnonzero(breaks) - np.arange(breaks.sum()), len(words)]
+        return ids, bounds[words_before] if pieces else np.zeros(1, np.int64)
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all texts end to end, and the bounds of each text's."""
+        signs = set(b" ".join(texts).decode("utf-8", "replace"))
+        # Letters of the newest Unicode versions aren't letters to the library.
+        apart = [*self.special, *(c.encode() for c in signs if unicodedata.category(c) == "Cn")]
+        marked = {i for i, t in enumerate(texts) if any(s in t for s in apart)}
+        pieces, order, ends = numbered([[] if i in marked else t.split() for i, t in enumerate(texts)])
+        ids, bounds = self.tokens(pieces)
+        lengths = np.diff(bounds)[order]
+        ids, ends = ids[ragged(bounds[order], lengths)], np.r_[0, np.cumsum(lengths)][ends]
+        # Rare texts, so the library itself encodes them.
+        own = {i: self.library.encode(texts[i].decode("utf-8", "replace"), add_special_tokens=False).ids for i in sorted(marked)}
+        more = np.zeros(len(texts), np.int64)
+        more[list(own)] = list(map(len, own.values()))
+        ids = np.insert(ids, np.repeat(ends[:-1], more), np.fromiter(chain.from_iterable(own.values()), np.int32))
+        return ids, ends + np.r_[0, np.cumsum(more)]
+
+
 class PieceVocabulary:
     """A SentencePiece byte-pair model: any two parts join that together are a piece, the best-scored piece first.
 

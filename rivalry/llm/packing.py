@@ -11,8 +11,6 @@ at most, so the tasks need not know of each other.
 from __future__ import annotations
 
 import os
-import string
-import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,9 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivalry.llm.bpe import WordVocabulary, blocks
 from rivalry.llm.common import map_arrow, read_table, utf8
 
-SIGNS = string.punctuation.encode()
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -66,50 +64,10 @@ class OpenWindows:
         return window, room
 
 
-class WordTokenizer:
-    """Token ids of whole texts for a vocabulary that drops white space and case, so each word has its own ids.
-
-    Letters and other signs are cut apart before merges, so signs at the end
-    of a word of ASCII letters are encoded on their own, once for all words.  The ids of
-    up to ``limit`` words are remembered.
-    """
-
-    def __init__(self, file: str, limit: int = 600_000):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(file)
-        self.limit = limit
-        self.ids: dict[bytes, bytes] = {}
-
-    def _learn(self, words: set[bytes]) -> None:
-        parts = {}
-        for word in words:
-            stem = word.lower().rstrip(SIGNS) if word.isascii() else word
-            if not stem.isalnum():
-                stem = word
-            parts[word] = (stem, word[len(stem) :])
-        new = list({p for pair in parts.values() for p in pair}.difference(self.ids))
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        ids = self.ids
-        ids.update(zip(new, (struct.pack(f"<{len(e.ids)}I", *e.ids) for e in found)))
-        ids.update((word, ids[stem] + ids[tail]) for word, (stem, tail) in parts.items())
-
-    def __call__(self, text: bytes) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        words = text.split()
-        new = set(words).difference(self.ids)
-        if len(self.ids) + len(new) > self.limit:
-            self.ids.clear()
-            new = set(words)
-        if new:
-            self._learn(new)
-        return b"".join(map(self.ids.__getitem__, words))
-
-
 @lru_cache(maxsize=1)
-def word_tokenizer(file: str) -> WordTokenizer:
-    """One tokenizer for all tasks of a Python worker, with the words it remembers."""
-    return WordTokenizer(file)
+def word_vocabulary(file: str) -> WordVocabulary:
+    """One vocabulary for all tasks of a Python worker."""
+    return WordVocabulary(file)
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, window: int = 4096, end_id: int = 2) -> DataFrame:
@@ -119,19 +77,20 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, window: int = 4096, end_id:
     Repeated rows give their pieces again; other columns than ``doc_id`` and
     ``text`` are ignored.
     """
-    end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batch: pa.RecordBatch):
-        encode = word_tokenizer(tokenizer_file)
-        rows = []
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), utf8(batch, "text")):
-            ids = encode(text) + end
-            n = len(ids) // 4
-            for start in range(0, n, window):
-                part = ids[4 * start : 4 * (start + window)]
-                rows.append((doc_id, start, len(part) // 4, zlib.crc32(part), n))
-        names = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
-        yield dict(zip(names, zip(*rows))) if rows else dict.fromkeys(names, ())
+        encode = word_vocabulary(tokenizer_file).encode
+        doc_ids, texts = batch.column("doc_id").to_pylist(), utf8(batch, "text")
+        for first, last in blocks(texts):
+            ids, bounds = encode(texts[first:last])
+            ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
+            bounds += np.arange(len(bounds))  # each text has one more now
+            rows = []
+            for doc_id, begin, end in zip(doc_ids[first:last], bounds.tolist(), bounds[1:].tolist()):
+                for start in range(begin, end, window):
+                    part = ids[start : min(start + window, end)]
+                    rows.append((doc_id, start - begin, len(part), zlib.crc32(part), end - begin))
+            yield dict(zip(("doc_id", "start", "length", "ids_crc32", "doc_tokens"), zip(*rows)))
 
     return map_arrow(docs.select("doc_id", "text"), pieces, PIECE)
 
