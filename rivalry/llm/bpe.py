@@ -235,9 +235,16 @@ class ByteVocabulary:
         ids, starts, lengths = self.tokens(pieces)
         return ids[ragged(starts[order], lengths[order])], np.r_[0, np.cumsum(lengths[order])][ends]
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of a list of tokens; bytes that aren't UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+    @cached_property
+    def spelled(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes of all tokens end to end, where each token's start and how many they are."""
+        bounds = bounds_of(map(len, self.bytes))
+        return np.frombuffer(b"".join(self.bytes), np.uint8), bounds[:-1], np.diff(bounds)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of an array of tokens; bytes that aren't UTF-8 become U+FFFD."""
+        data, starts, lengths = self.spelled
+        return data[ragged(starts[ids], lengths[ids])].tobytes().decode("utf-8", "replace")
 
 
 class WordVocabulary:
@@ -383,9 +390,10 @@ def decode_tokens(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Adds the ``text`` that each row's ``ids`` stand for; a null list gives an empty text."""
 
     def decode(batch: pa.RecordBatch):
-        vocabulary = byte_vocabulary(tokenizer_file)
-        yield {"doc_id": batch.column("doc_id"), "ids": batch.column("ids"),
-               "text": [vocabulary.decode(ids or ()) for ids in batch.column("ids").to_pylist()]}
+        vocabulary, lists = byte_vocabulary(tokenizer_file), batch.column("ids")
+        ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
+        texts = pa.array((vocabulary.decode(ids[a:b]) for a, b in zip(ends, ends[1:])), pa.string())
+        yield {"doc_id": batch.column("doc_id"), "ids": lists, "text": texts}
 
     return map_arrow(encoded.select("doc_id", "ids"), decode, "doc_id long, ids array<int>, text string")
 

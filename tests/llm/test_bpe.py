@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 
 from rivalry.llm import bpe
@@ -34,7 +35,7 @@ def test_byte_vocabulary_equals_library(folder):
     for text, first, end in zip(texts(), bounds, bounds[1:]):
         expected = library.encode(text, add_special_tokens=False).ids
         assert ids[first:end].tolist() == expected, text
-        assert own.decode(expected) == library.decode(expected, skip_special_tokens=False) == text
+        assert own.decode(np.array(expected, int)) == library.decode(expected, skip_special_tokens=False) == text
 
 
 def test_piece_vocabulary_equals_library(folder):
