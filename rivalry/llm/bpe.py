@@ -378,7 +378,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def encode(batch: pa.RecordBatch):
         vocabulary = byte_vocabulary(tokenizer_file)
         texts = [t or "" for t in batch.column("text").to_pylist()]
-        for first, end in blocks(texts):
+        for first, end in blocks(texts, BLOCK // 4):  # smaller, as the decoder beside it needs memory too
             ids, bounds = vocabulary.encode(texts[first:end])
             yield {"doc_id": batch.column("doc_id").slice(first, end - first),
                    "ids": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))}
