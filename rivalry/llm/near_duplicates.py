@@ -125,7 +125,9 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int =
     sketches = materialize(sketch_documents(docs.select(text_key_of("text").alias("member"), "text"), width, bands, rows))
     buckets = sketches.select("member", F.explode("buckets").alias("bucket"))
     shared = shared_buckets(buckets)
-    sets = materialize(sketches.groupBy("member").agg(F.first("items").alias("items")))
+    # Only texts that share a bucket are ever compared; the others' shingles stay where they are.
+    wanted = materialize(shared.select("member").distinct())
+    sets = materialize(sketches.join(wanted, "member", "left_semi").groupBy("member").agg(F.first("items").alias("items")))
     return similar_groups(shared, sets, similarity).select(F.col("node").alias("text_key"), F.col("component").alias("class_key"))
 
 

@@ -60,5 +60,21 @@ def test_shared_lines_leave_the_text(corpus):
     assert sorted(got, key=str) == sorted([*expected, expected[0], (10, rows[6][1]), (11, None)], key=str)
 
 
+def test_a_document_under_two_sources_loses_each_hosts_lines_once(corpus):
+    rng = random.Random(5)
+    menu = prose(rng, 30)
+    rows = [(i, f"{menu}\n{prose(rng, 60)}", host) for host in "ab" for i in range(6)]
+    rows += [(50, rows[0][1], "a"), (50, rows[0][1], "b")]
+    got = [r for r in judge_documents(corpus(rows), base_docs=3).collect() if r.doc_id == 50]
+    assert [(r.n_boilerplate_words, r.kept) for r in got] == [(30, True)] * 2
+
+
+def test_very_long_text(corpus):
+    rng = random.Random(6)
+    text = "\n".join(prose(rng, 12) for _ in range(20_000))
+    (got,) = judge_documents(corpus([(1, text)])).collect()
+    assert (got.n_words, got.text) == (240_000, text)
+
+
 def test_empty_table(corpus):
     assert judge_documents(corpus([])).count() == 0
