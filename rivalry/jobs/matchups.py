@@ -87,3 +87,9 @@ def outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     matches per (era, p1 character, p2 character, winner)."""
     t = Tables(spark, tables_dir)
     return M.outcome_counts(Q.qualify_matches(t.replays(), t.releases()))
+
+
+def matchup_by_rank_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matchup scores per band of six rank tiers."""
+    t = Tables(spark, tables_dir)
+    return M.matchup_by_rank_band(t.replays(), t.fighters())

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivalry.functions.rates import centered_rate, smoothed_rate
+from rivalry.functions.rates import centered_rate, smoothed_rate, top_rank
 from rivalry.operators.qualify import is_decisive, qualify_matches
 
 ERA = "significant_version"
@@ -299,3 +299,17 @@ def matchups_checked(counts: DataFrame, fighters: DataFrame) -> DataFrame:
         )
     )
     return attach_names(scored, fighters).select(*MATCHUP_COLUMNS)
+
+
+def matchup_by_rank_band(matches: DataFrame, fighters: DataFrame, width: int = 6) -> DataFrame:
+    """Matchup scores within bands of ``width`` rank tiers, by the larger rank of both seats.
+
+    All decisive matches with a known rank count, of any release.
+    """
+    by = ["band_low"]
+    band = (F.floor(top_rank("p1_rank", "p2_rank") / width) * width).cast("long")
+    counts = outcome_counts(matches.withColumn("band_low", band).where("band_low IS NOT NULL"), by)
+    pairs = orient_counts(counts, by).groupBy(*by, "chara_id", "chara_id_opp").agg(
+        F.sum("w").alias("n_wins"), F.sum("l").alias("n_losses")
+    )
+    return attach_names(scored_pairs(pairs, by), fighters).select(*by, *[c for c in MATCHUP_COLUMNS if c != ERA])
