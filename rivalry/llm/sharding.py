@@ -8,6 +8,7 @@ minimum and maximum of each column let a reader skip most files.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -45,32 +46,51 @@ def hilbert_index(levels: np.ndarray, bits: int = BITS) -> np.ndarray:
     return place
 
 
-def _number(df: DataFrame, name: str) -> Column:
-    """A column as a number in the same order; strings by their first seven bytes."""
-    if dict(df.dtypes)[name] != "string":
-        return F.col(name).cast("double")
-    head = F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 7)), 14, "0")
-    return F.conv(head, 16, 10).cast("double")
+def string_quantiles(docs: DataFrame, name: str, parts: int) -> list[str]:
+    """The ``parts - 1`` values that cut a string column into equal numbers of rows, from all whole values and their counts."""
+    counts = docs.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
+    ranges = materialize(counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("part").agg(F.sum("n").alias("rows")).select(
+        "part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("before"), F.sum("rows").over(Window.partitionBy()).alias("all")
+    )
+    last = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+
+    def passed(rows):
+        return F.least(F.floor(rows * parts / F.col("all")), F.lit(parts - 1))
+
+    # At most parts - 1 values pass a cut, however many there are.
+    cuts = ranges.join(F.broadcast(starts), "part").withColumn("last", last).select(
+        "value", (passed(F.col("last")) - passed(F.col("last") - F.col("n"))).alias("cuts")
+    )
+    return [r.value for r in cuts.where("cuts > 0").orderBy("value").collect() for _ in range(r.cuts)]
 
 
 def hilbert_order(docs: DataFrame, dimensions: Sequence[str], bits: int = BITS) -> DataFrame:
-    """Adds ``place``, the Hilbert index of each row over the quantised ``dimensions``; nulls take the lowest level."""
+    """Adds ``place``, the Hilbert index of each row over the quantised ``dimensions``; nulls take the lowest level.
+
+    ``docs`` should be a written table, as it is read once for every string column.
+    """
 
     @F.pandas_udf("long")
     def place(levels: pd.DataFrame) -> pd.Series:
         return pd.Series(hilbert_index(levels.to_numpy(), bits))
 
-    shares = [k / (1 << bits) for k in range(1, 1 << bits)]
-    numbers = {f"n{i}": _number(docs, c) for i, c in enumerate(dimensions)}
-    cuts = docs.select(*[n.alias(a) for a, n in numbers.items()]).agg(
-        *[F.percentile_approx(a, shares, 1000).alias(a) for a in numbers]
-    ).first()
+    parts, kinds = 1 << bits, dict(docs.dtypes)
+    shares = [k / parts for k in range(1, parts)]
+    cuts = {c: string_quantiles(docs, c, parts) for c in dimensions if kinds[c] == "string"}
+    numbers = [c for c in dimensions if c not in cuts]
+    if numbers:
+        found = docs.agg(*[F.percentile_approx(F.col(c).cast("double"), shares, 1000) for c in numbers]).first()
+        cuts |= {c: steps or [] for c, steps in zip(numbers, found)}
 
-    def level(name: str, number: Column) -> Column:
-        steps = sorted(set(cuts[name] or []))
-        return F.coalesce(sum((F.when(number >= s, 1).otherwise(0) for s in steps), F.lit(0)), F.lit(0))
+    def level(name: str) -> Column:
+        value = F.col(name) if kinds[name] == "string" else F.col(name).cast("double")
+        # A value that holds several cuts passes them all, so levels follow the share of rows below.
+        steps = Counter(cuts[name]).items()
+        return F.coalesce(sum((F.when(value >= F.lit(s), n).otherwise(0) for s, n in steps), F.lit(0)), F.lit(0))
 
-    return docs.withColumn("place", place(F.struct(*[level(a, n).alias(a) for a, n in numbers.items()])))
+    return docs.withColumn("place", place(F.struct(*[level(c).alias(f"n{i}") for i, c in enumerate(dimensions)])))
 
 
 def assign_shards(docs: DataFrame, dimensions: Sequence[str] = ("source", "lang", "size"), shards: int = 40) -> DataFrame:
@@ -78,7 +98,7 @@ def assign_shards(docs: DataFrame, dimensions: Sequence[str] = ("source", "lang"
 
     Returns ``doc_id, size, text_crc32, place, shard, slot``.  The size is the
     text's UTF-8 bytes plus 16 (a null text has none), and can itself be a
-    dimension.  Equal texts lie side by side; repeated rows each get a slot of
+    dimension.  Equal texts with equal metadata lie side by side; repeated rows each get a slot of
     their own.  With fewer documents than shards some shards stay empty.
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")

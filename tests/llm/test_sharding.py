@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from rivalry.llm.sharding import assign_shards, hilbert_index
+from rivalry.llm.sharding import assign_shards, hilbert_index, string_quantiles
 from tests.llm.conftest import prose
 
 
@@ -37,6 +37,24 @@ def test_equal_bytes_and_gapless_slots(corpus):
     assert len(sizes) == 10 and max(sizes.values()) - min(sizes.values()) <= 2 * largest
 
 
+def test_sources_with_a_common_prefix_are_told_apart(corpus):
+    rng = random.Random(13)
+    hosts = [f"https://www.crawl.example/{c}" for c in "abcd"]
+    rows = [(i, prose(rng, 20), rng.choice(hosts)) for i in range(2000)]
+    shards = defaultdict(set)
+    for r in assign_shards(corpus(rows), ("source",), shards=8).collect():
+        shards[rows[r.doc_id][2]].add(r.shard)
+    assert max(map(len, shards.values())) <= 3
+
+
+def test_string_quantiles_equal_sorted_values(corpus):
+    rng = random.Random(14)
+    values = [rng.choice(["same", "sam", "é", "", None, str(rng.random())]) for _ in range(999)]
+    known = sorted((v for v in values if v is not None), key=str.encode)
+    got = string_quantiles(corpus([(i, "x", v) for i, v in enumerate(values)]), "source", 8)
+    assert got == [known[-(-len(known) * k // 8) - 1] for k in range(1, 8)]
+
+
 def test_few_or_no_rows(corpus):
     assert assign_shards(corpus([])).count() == 0
     assert {r.slot for r in assign_shards(corpus([(1, "a"), (1, "a"), (None, None)])).collect()} <= {0, 1, 2}
