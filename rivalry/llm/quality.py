@@ -150,5 +150,5 @@ def judge_documents(
 
 
 def line_frequency_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measures and verdict of every document of the corpus, by the base rules and by shared lines per source."""
-    return judge_documents(read_table(spark, tables_dir, "documents")).drop("text")
+    """Judge every document of the corpus by the base rules and by shared lines per source, which leave its text."""
+    return judge_documents(read_table(spark, tables_dir, "documents"))
