@@ -58,3 +58,21 @@ def test_stored_counts_answer_any_budget(corpus, model_file):
                 fitting.append(end)
             assert r[f"fit_chars_{budget}"] == fitting[-1], (text[:50], budget)
     assert prefixes_within(prefix_table(corpus([]), model_file), budgets).count() == 0
+
+
+def test_stored_counts_hold_every_prefix(corpus, model_file):
+    rng, model = random.Random(9), sentencepiece.SentencePieceProcessor(model_file=model_file)
+    texts = [None, *ODD, prose(rng, 40), "  ".join(prose(rng, 9).split()), "unbelievably " + "antidisestablishment" * 9]
+    stored = prefix_table(corpus([*enumerate(texts), (1, "")]), model_file)
+    for r in stored.collect():
+        text, count = texts[r.doc_id] or "", 0
+        assert len(r.added_tokens) == len(text)
+        for end in range(1, len(text) + 1):
+            count += int.from_bytes(r.added_tokens[end - 1 : end], signed=True)
+            assert count == len(model.encode(text[:end])), repr(text[:end])
+    budgets = (0, 3, 20)
+    for r in prefixes_within(stored, budgets).collect():
+        text = texts[r.doc_id] or ""
+        counts = [len(model.encode(text[:end])) for end in range(len(text) + 1)]
+        for budget in budgets:
+            assert r[f"cut_chars_{budget}"] == max(i for i, n in enumerate(counts) if n <= budget), (text[:50], budget)
