@@ -389,13 +389,14 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 def decode_tokens(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Adds the ``text`` that each row's ``ids`` stand for; a null list gives an empty text."""
 
-    def decode(batch: pa.RecordBatch):
-        vocabulary, lists = byte_vocabulary(tokenizer_file), batch.column("ids")
+    # A column function, so that Spark runs it in one Python worker with others on the same lists.
+    @F.arrow_udf(StringType())
+    def decode(lists: pa.Array) -> pa.Array:
+        vocabulary = byte_vocabulary(tokenizer_file)
         ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-        texts = pa.array((vocabulary.decode(ids[a:b]) for a, b in zip(ends, ends[1:])), pa.string())
-        yield {"doc_id": batch.column("doc_id"), "ids": lists, "text": texts}
+        return pa.array((vocabulary.decode(ids[a:b]) for a, b in zip(ends, ends[1:])), pa.string())
 
-    return map_arrow(encoded.select("doc_id", "ids"), decode, "doc_id long, ids array<int>, text string")
+    return encoded.select("doc_id", "ids", decode("ids").alias("text"))
 
 
 @F.arrow_udf(StringType())

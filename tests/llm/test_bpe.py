@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rivalry.llm import bpe
 
@@ -61,6 +62,15 @@ def test_encode_and_decode_tables(spark, folder):
     assert bpe.encode_texts(docs.limit(0), file).count() == 0
 
 
+def test_decoding_shares_a_python_worker_with_digests(spark, folder):
+    file = f"{folder}/byte_bpe_50k.json"
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    decoded = bpe.decode_tokens(bpe.encode_texts(docs, file), file)
+    digests = decoded.select("doc_id", bpe.ids_digest("ids"), F.sha2("text", 256))
+    plan = digests._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("MapInArrow"), plan.count("ArrowEvalPython")) == (1, 1), plan
+
+
 def test_blocks_hold_every_row_once():
     for limit in (1, 5, 100):
         rows = [i for a, b in bpe.blocks(["", "abc", "", "abcdefgh", "a"], limit) for i in range(a, b)]
