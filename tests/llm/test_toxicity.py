@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -92,6 +93,15 @@ def test_word_ratios_match_plain_kneser_ney():
     assert ratios(judged) == pytest.approx([plain_ratio({w: n for w, n in words.items() if sum(n)}, w) for w in judged], abs=1e-4)
 
 
+def test_fitting_needs_little_memory_for_each_character():
+    words, n = [f"{i % 50:02d}" * 10 for i in range(40_000)], np.ones(40_000, int)
+    tracemalloc.start()
+    T.fit_words(words, n, n)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 * sum(len(w) + 1 for w in words)
+
+
 def test_held_out_rule(spark):
     ids = [0, 1, 5, 17, 123456789, None]
     got = [r[0] for r in spark.createDataFrame([(i,) for i in ids], "doc_id long").select(T.held_out()).collect()]
