@@ -107,15 +107,15 @@ def similar_lines(both: DataFrame, similarity: float) -> DataFrame:
 
 
 def _member_filter(shared: DataFrame) -> np.ndarray:
-    """A fixed number of bits, one of them set for each line that shares a bucket: most other lines need no comparison."""
+    """A fixed number of bits, eight to a byte, one of them set for each line that shares a bucket: most other lines need no comparison."""
     bit = F.pmod("member", F.lit(1 << FILTER_BITS))
     slots = (
         shared.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("slot"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("mask")).toPandas()
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("mask")).toArrow()
     )
     bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    bits[slots["slot"].to_numpy(np.int64)] = slots["mask"].to_numpy(np.int64)
-    return np.unpackbits(bits.view(np.uint8), bitorder="little").astype(bool)
+    bits[slots.column("slot").to_numpy()] = slots.column("mask").to_numpy()
+    return bits.view(np.uint8)
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, bands: int = 8, rows: int = 3) -> DataFrame:
@@ -154,7 +154,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, bands: int = 8, row
     def texts(batch: pa.RecordBatch):
         for _, _, data, ends in text_blocks(batch, "text"):
             lines = Lines(data, ends)
-            chosen = np.flatnonzero(lines.filled & wanted[lines.keys & ((1 << FILTER_BITS) - 1)])
+            bit = lines.keys & ((1 << FILTER_BITS) - 1)
+            chosen = np.flatnonzero(lines.filled & ((wanted[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1).astype(bool))
             _, once = np.unique(lines.keys[chosen], return_index=True)
             chosen = chosen[once]
             raw = lines.data.tobytes()

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rivalry.llm.bpe import blocks, bounds_of, numbered
 from rivalry.llm.common import WindowHash, map_arrow, read_table
+from rivalry.session import materialize
 
 CONTEXT = 7
 DISCOUNT = 0.75
@@ -190,7 +191,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, labelled: int = 4000) -> To
     )
     fold = F.pmod(F.shiftright("hash", 7), F.lit(FOLDS)).cast("int")
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("fold", fold)), "doc_id")
-    sample = sample.select("text", "toxic", "fold")
+    sample = materialize(sample.select("text", "toxic", "fold"))
 
     def count(batch: pa.RecordBatch):
         texts = [(t or "").lower() for t in batch.column("text").to_pylist()]
@@ -204,15 +205,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, labelled: int = 4000) -> To
     found = counted.groupBy("word").agg(*sums).orderBy("word").toArrow()
     words = found.column("word").to_pylist()
     n = np.array([found.column(f"n{part}").to_numpy() for part in range(2 * FOLDS)]).reshape(FOLDS, 2, -1)
-    others = [fit_words(words, *np.delete(n, fold, axis=0).sum(axis=0)) for fold in range(FOLDS)]
+    del found
+    pa.default_memory_pool().release_unused()
 
-    def judge(batch: pa.RecordBatch):
-        for fold, ratios in enumerate(others):
-            own = pa.array(batch.column("fold").to_numpy() == fold)
-            score = text_scores(batch.column("text").filter(own).to_pylist(), ratios)
-            yield {"score": score, "toxic": batch.column("toxic").filter(own)}
+    def judged(fold: int) -> pa.Table:
+        ratios = fit_words(words, *(n.sum(axis=0) - n[fold]))
 
-    points = map_arrow(sample, judge, "score double, toxic int").toArrow()
+        def judge(batch: pa.RecordBatch):
+            yield {"score": text_scores(batch.column("text").to_pylist(), ratios), "toxic": batch.column("toxic")}
+
+        return map_arrow(sample.where(F.col("fold") == fold).select("text", "toxic"), judge, "score double, toxic int").toArrow()
+
+    # One after the other, so that the driver never holds more than one model.
+    points = pa.concat_tables([judged(fold) for fold in range(FOLDS)])
     score, toxic = (points.column(c).to_numpy() for c in ("score", "toxic"))
     if not 0 < toxic.sum() < len(toxic):
         return ToxicityModel(fit_words([], np.zeros(0), np.zeros(0)), 1.0, 1.0)

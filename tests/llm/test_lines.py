@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from rivalry.llm.lines import WIDTH, drop_repeated_lines
+from rivalry.llm.lines import FILTER_BITS, WIDTH, _member_filter, drop_repeated_lines
 from tests.llm.conftest import prose
 
 
@@ -47,3 +47,11 @@ def test_odd_rows(corpus):
     assert (1, None, 0) in found and (2, "", 0) in found and (3, "\n\n", 0) in found
     assert (0, "", 1) in found and found.count((4, "same line here\nother thing", 0)) == 2
     assert drop_repeated_lines(corpus([])).count() == 0
+
+
+def test_filter_of_lines_takes_one_bit_for_each_slot(spark):
+    members = [0, 5, 64, -1, (1 << FILTER_BITS) + 7]
+    wanted = _member_filter(spark.createDataFrame([(m,) for m in members], "member long"))
+    assert wanted.nbytes == 1 << (FILTER_BITS - 3)
+    found = [8 * int(i) + k for i in wanted.nonzero()[0] for k in range(8) if wanted[i] >> k & 1]
+    assert found == [0, 5, 7, 64, (1 << FILTER_BITS) - 1]
