@@ -5,7 +5,8 @@ a large bucket resemble its central member, the one that meets most others in
 its buckets, so each bucket is compared with that one first, which takes as many
 comparisons as it has members.  Members that are still in different groups are
 then compared with each other in blocks: a block's pairs exist only inside its
-task, so a large bucket is spread over many tasks and adds few rows.
+task, so a large bucket is spread over many tasks and adds few rows.  Most
+buckets have only a few such members, so many small ones share a block.
 """
 
 from __future__ import annotations
@@ -17,11 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivalry.llm.common import mix
 from rivalry.llm.components import connected_components
 from rivalry.session import materialize
 
 #: Members of a block's half.
 HALF = 128
+#: Members up to which a bucket shares its block, and how many such a block has on average.
+SMALL, TOGETHER = 32, 64
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,16 +82,18 @@ def set_values(items: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def block_groups(row: np.ndarray, value: np.ndarray, n: int, similarity: float) -> np.ndarray:
     """The first row of each row's group, from all pairs of ``n`` rows with at least the given Jaccard similarity."""
-    _, value = np.unique(value, return_inverse=True)
-    cells = np.unique(value * n + row)
-    value, row = cells // n, cells % n
+    bits = np.uint64(n.bit_length())
+    cells = np.sort((mix(value.astype(np.uint64)) >> bits << bits) | row.astype(np.uint64))  # far faster than np.unique
+    cells = cells[np.r_[True, cells[1:] != cells[:-1]][: len(cells)]]
+    value, row = cells >> bits, (cells & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     size = np.bincount(row, minlength=n)
-    often = np.bincount(value)[value] > 1
-    _, value = np.unique(value[often], return_inverse=True)
-    row, common = row[often], np.zeros((n, n))
-    for first in range(0, len(value) and value[-1] + 1, 8192):
+    new = np.r_[True, value[1:] != value[:-1], True]
+    often = ~(new[:-1] & new[1:])[: len(value)]
+    row, value, common = row[often], np.cumsum(new[: len(value)][often]) - 1, np.zeros((n, n))
+    kinds = int(value[-1]) + 1 if len(value) else 0
+    for first in range(0, kinds, 8192):
         part = slice(*np.searchsorted(value, [first, first + 8192]))
-        holds = np.zeros((n, 8192), np.float32)
+        holds = np.zeros((n, min(8192, kinds - first)), np.float32)
         holds[row[part], value[part] - first] = 1
         common += holds @ holds.T
     linked = (common >= similarity * (size[:, None] + size - common)) | np.eye(n, dtype=bool)
@@ -100,7 +106,7 @@ def block_groups(row: np.ndarray, value: np.ndarray, n: int, similarity: float)
 
 
 def _blocks(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """``bucket, i, j, member``: blocks that bring together all members of a bucket that are in different groups."""
+    """``block, i, j, bucket, member``: blocks that bring together all members of a bucket that are in different groups."""
     named = materialize(
         shared.join(groups, F.col("member") == F.col("node"), "left").select("bucket", "member", F.coalesce("component", "member").alias("component"))
     )
@@ -109,14 +115,17 @@ def _blocks(shared: DataFrame, groups: DataFrame) -> DataFrame:
     )
     # Members of the largest group need no comparison with each other; their halves come first.
     halves = materialize(sizes.where("all > main.n").select(
-        "bucket", F.col("main.component").alias("main"),
+        "bucket", "all", F.col("main.component").alias("main"),
         F.ceil(F.col("main.n") / HALF).alias("a"), F.ceil((F.col("all") - F.col("main.n")) / HALF).alias("b"),
     ))
+    few = F.col("all") <= SMALL
+    shared_blocks = (halves.where(few).agg(F.sum("all")).first()[0] or 0) // TOGETHER + 1
+    block = F.when(few, F.pmod(F.xxhash64("bucket"), F.lit(shared_blocks))).otherwise(F.col("bucket"))
     inside, place = F.col("component") == F.col("main"), F.xxhash64("member")
     half = F.when(inside, F.pmod(place, "a")).otherwise(F.col("a") + F.pmod(place, "b"))
-    placed = named.join(halves, "bucket").select("bucket", "member", half.alias("half"), F.when(inside, F.col("a")).otherwise(0).alias("low"), (F.col("a") + F.col("b") - 1).alias("high"))
-    met = placed.select("bucket", "member", "half", F.explode(F.sequence("low", "high")).alias("other")).where("half <> other")
-    return met.select("bucket", F.least("half", "other").alias("i"), F.greatest("half", "other").alias("j"), "member")
+    placed = named.join(halves, "bucket").select(block.alias("block"), "bucket", "member", half.alias("half"), F.when(inside, F.col("a")).otherwise(0).alias("low"), (F.col("a") + F.col("b") - 1).alias("high"))
+    met = placed.select("block", "bucket", "member", "half", F.explode(F.sequence("low", "high")).alias("other")).where("half <> other")
+    return met.select("block", F.least("half", "other").alias("i"), F.greatest("half", "other").alias("j"), "bucket", "member")
 
 
 def similar_groups(
@@ -139,10 +148,12 @@ def similar_groups(
     groups = materialize(connected_components(similar(both, similarity).select("u", "v")))
 
     def link(block: pa.Table) -> pa.Table:
-        member = block.column("member").to_numpy()
-        group = block_groups(*values(block.column("items").combine_chunks()), len(member), similarity)
+        member, bucket = (block.column(c).to_numpy() for c in ("member", "bucket"))
+        row, value = values(block.column("items").combine_chunks())
+        # Shifted by their bucket's hash, so that members of different buckets have nothing in common.
+        group = block_groups(row, value.astype(np.uint64) + bucket.view(np.uint64)[row], len(member), similarity)
         moved = group != np.arange(len(member))
         return pa.table({"u": member[group[moved]], "v": member[moved]})
 
-    found = _blocks(shared, groups).join(sets, "member").groupBy("bucket", "i", "j").applyInArrow(link, "u long, v long")
+    found = _blocks(shared, groups).join(sets, "member").groupBy("block", "i", "j").applyInArrow(link, "u long, v long")
     return connected_components(found.union(groups))

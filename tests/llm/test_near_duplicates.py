@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 
 from rivalry.llm.near_duplicates import keep_representatives, near_duplicate_classes
-from rivalry.llm.neighbours import block_groups
+from rivalry.llm.neighbours import _blocks, block_groups
 from tests.llm.conftest import prose
 
 
@@ -96,3 +96,11 @@ def test_a_block_is_grouped_by_all_of_its_pairs():
                 group = [low if g == high else g for g in group]
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     assert block_groups(row, np.concatenate(sets), len(sets), 0.8).tolist() == group
+
+
+def test_small_buckets_share_blocks(spark):
+    shared = spark.range(1000).selectExpr("id div 2 AS bucket", "id AS member", "2L AS weight")
+    rows = _blocks(shared, spark.createDataFrame([], "node long, component long")).collect()
+    block_of = {r.member: (r.block, r.i, r.j) for r in rows}
+    assert len(rows) == len(block_of) == 1000 and len(set(block_of.values())) <= 20
+    assert all(block_of[m] == block_of[m + 1] for m in range(0, 1000, 2))
