@@ -67,9 +67,11 @@ def map_arrow(df: DataFrame, fn: Callable[[pa.RecordBatch], Iterable[dict]], sch
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spreads every bit of 64-bit numbers over all bits."""
-    x = (x ^ (x >> _U(32))) * _U(0xD6E8FEB86659FD93)
-    x = (x ^ (x >> _U(32))) * _U(0xD6E8FEB86659FD93)
-    return x ^ (x >> _U(32))
+    x = x ^ (x >> _U(32))  # a new array, changed in place from here on
+    for _ in range(2):
+        x *= _U(0xD6E8FEB86659FD93)
+        x ^= x >> _U(32)
+    return x
 
 
 def text_blocks(batch: pa.RecordBatch, name: str, limit: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -100,7 +102,10 @@ class WindowHash:
             cls._powers = np.multiply.accumulate(np.r_[_U(1), np.full(n, _U(_BASE))])
             cls._inverse = np.multiply.accumulate(np.r_[_U(1), np.full(n, _U(pow(_BASE, -1, 1 << 64)))])
         self.sums = np.zeros(n, np.uint64)
-        np.cumsum((data.astype(np.uint64) + _U(1)) * cls._powers[: n - 1], out=self.sums[1:])
+        terms = data.astype(np.uint64)
+        terms += _U(1)
+        terms *= cls._powers[: n - 1]
+        np.cumsum(terms, out=self.sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self._inverse[starts])
@@ -121,3 +126,14 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
 def lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """An Arrow list column from flat values and the bounds of each row."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+
+
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Like ``lists`` for 64-bit numbers, but each row is one binary value, which Spark moves and stores as a whole."""
+    offsets = (np.asarray(bounds) * 8).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def unpacked(column: pa.Array) -> np.ndarray:
+    """All numbers of a column made by ``packed``."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.int64)

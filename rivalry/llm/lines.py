@@ -13,72 +13,81 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivalry.llm.common import _BREAK, WindowHash, lists, map_arrow, mix, read_table, row_key, text_blocks
+from rivalry.llm.common import _BREAK, WindowHash, lists, map_arrow, mix, packed, read_table, row_key, text_blocks
 from rivalry.llm.neighbours import shared_buckets, similar_groups
 from rivalry.session import materialize
 
 _U = np.uint64
-_FOLD = np.arange(256, dtype=np.uint8)
-_FOLD[ord("A") : ord("Z") + 1] += 32
 FILTER_BITS = 24
 #: Bytes of a shingle; one starts at every character.
 WIDTH = 8
+#: Stands where no shingle starts; no minimum takes it.
+NONE = _U(2**64 - 1)
+#: Bytes of text looked at together: arrays of this length stay in a core's cache.
+BLOCK = 1 << 18
 
 
 class Lines:
     """The lines of a block of texts: line bounds, keys, and which have any word."""
 
     def __init__(self, data: np.ndarray, ends: np.ndarray):
-        self.data = _FOLD[data]
+        upper = data - np.uint8(ord("A")) < 26  # smaller bytes wrap around
+        self.data = data | (upper.view(np.uint8) << 5)
         self.hash = WindowHash(self.data)
-        breaks = np.flatnonzero(self.data == 10)
-        self.starts = np.sort(np.r_[ends[:-1], breaks + 1])
-        self.ends = np.sort(np.r_[breaks, ends[1:]])
-        self.of_text = np.arange(len(ends)) + np.searchsorted(breaks, ends)
-        seen = np.r_[0, np.cumsum(~_BREAK[self.data])]
-        self.filled = seen[self.ends] > seen[self.starts]
+        self.breaks = np.flatnonzero(self.data == 10)
+        self.starts = np.sort(np.r_[ends[:-1], self.breaks + 1])
+        self.ends = np.sort(np.r_[self.breaks, ends[1:]])
+        self.of_text = np.arange(len(ends)) + np.searchsorted(self.breaks, ends)
+        word = np.zeros(len(data) + 1, bool)  # one more, as the last line may start at the end
+        np.logical_not(_BREAK[self.data], out=word[:-1])
+        self.filled = (self.ends > self.starts) & np.logical_or.reduceat(word, self.starts)
         self.keys = np.where(self.filled, self.hash(self.starts, self.ends) | _U(1), _U(0)).view(np.int64)
 
-    def shingles(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place in ``chosen`` and hash of every shingle of the chosen lines."""
-        starts, sizes = self.starts[chosen], (self.ends - self.starts)[chosen]
-        counts = np.maximum(sizes - WIDTH + 1, 0)
-        line = np.repeat(np.arange(len(chosen)), counts)
-        at = np.arange(len(line)) + np.repeat(starts - np.cumsum(counts) + counts, counts)
-        inside = (self.data[at] & 0xC0) == 0x80
-        if inside.any():
-            line, at = line[~inside], at[~inside]
+    def shingles(self) -> np.ndarray:
+        """Hash of the shingle that starts at each byte, or ``NONE``; a line shorter than a shingle has one, of its key."""
         padded = np.r_[self.data, np.zeros(WIDTH, np.uint8)]
-        windows = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
-        short = np.flatnonzero(counts == 0)
-        return np.r_[line, short], mix(np.r_[windows[at], self.keys[chosen[short]].view(_U)])
+        value = mix(np.ndarray(len(self.data), "<u8", padded, strides=(1,)).copy())
+        value[self.breaks] = NONE
+        for k in range(1, WIDTH):
+            late = self.ends - k
+            value[late[late >= self.starts]] = NONE
+        inside = (self.data & 0xC0) == 0x80
+        if inside.any():
+            value[inside] = NONE
+        short = np.flatnonzero((self.ends > self.starts) & (self.ends - self.starts < WIDTH))
+        value[self.starts[short]] = mix(self.keys[short].view(_U))
+        return value
+
+    def of_bytes(self, numbers: np.ndarray) -> np.ndarray:
+        """The line's number out of ``numbers`` for each byte."""
+        return np.repeat(numbers, np.diff(self.starts, append=len(self.data)))
 
 
 def sketch_lines(lines: Lines, chosen: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """One bucket per band of every chosen line (one-permutation MinHash, empty bins filled from the next)."""
     bits = (bands * rows - 1).bit_length()
-    line, value = lines.shingles(chosen)
-    empty = _U(2**64 - 1)
-    sketch = np.full(len(chosen) << bits, empty, _U)
-    np.minimum.at(sketch, (line << bits) + (value >> _U(64 - bits)).astype(np.int64), value)
-    sketch = sketch.reshape(-1, 1 << bits)
-    source = sketch.copy()
-    for step in range(1, 1 << bits):
-        missing = sketch == empty
-        if not missing.any():
-            break
-        sketch[missing] = np.roll(source, -step, axis=1)[missing]
-    value = np.broadcast_to(np.arange(bands, dtype=_U), (len(chosen), bands))
+    value = lines.shingles()
+    cell = (value >> _U(64 - bits)).view(np.int64)
+    cell += lines.of_bytes(np.arange(len(lines.starts)) << bits)
+    sketch = np.full(len(lines.starts) << bits, NONE, _U)
+    np.minimum.at(sketch, cell, value)
+    bins = np.ascontiguousarray(sketch.reshape(-1, 1 << bits)[chosen].T)
+    for k in [*range(len(bins))][::-1] * 2:  # twice, as the first bins follow the last
+        np.copyto(bins[k], bins[(k + 1) % len(bins)], where=bins[k] == NONE)
+    value = np.broadcast_to(np.arange(bands, dtype=_U)[:, None], (bands, len(chosen)))
     for k in range(rows):
-        value = mix(value * _U(0x9E3779B97F4A7C15) + sketch[:, k * bands : (k + 1) * bands])
-    return value.view(np.int64)
+        value = mix(value * _U(0x9E3779B97F4A7C15) + bins[k * bands : (k + 1) * bands])
+    return np.ascontiguousarray(value.T).view(np.int64)
 
 
 def line_values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Row and hash of every shingle of a column of lines."""
     batch = pa.RecordBatch.from_arrays([column], ["text"])
     (_, _, data, ends), = text_blocks(batch, "text", 1 << 40)
-    return Lines(data, ends).shingles(np.arange(len(column)))
+    lines = Lines(data, ends)
+    value = lines.shingles()
+    there = value != NONE
+    return lines.of_bytes(np.arange(len(column)))[there], value[there]
 
 
 def line_similarity(a: pa.Array, b: pa.Array) -> np.ndarray:
@@ -98,8 +107,8 @@ def similar_lines(both: DataFrame, similarity: float) -> DataFrame:
     """The rows whose lines ``a`` and ``b`` have at least the given similarity."""
 
     def compare(batch: pa.RecordBatch):
-        for first in range(0, len(batch), 2000):
-            part = batch.slice(first, 2000)
+        for first in range(0, len(batch), 400):
+            part = batch.slice(first, 400)
             alike = pa.array(line_similarity(part.column("a"), part.column("b")) >= similarity)
             yield {c: part.column(c).filter(alike) for c in ("u", "v")}
 
@@ -127,7 +136,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, bands: int = 8, row
     rows_in = docs.select(row_key("doc_id", "text").alias("key"), "doc_id", "text")
 
     def sketch(batch: pa.RecordBatch):
-        for first, last, data, ends in text_blocks(batch, "text"):
+        for first, last, data, ends in text_blocks(batch, "text", BLOCK):
             lines = Lines(data, ends)
             _, chosen = np.unique(lines.keys, return_index=True)
             chosen = np.sort(chosen[lines.filled[chosen]])
@@ -137,22 +146,17 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, bands: int = 8, row
             yield {
                 "key": batch.column("key")[span], "doc_id": batch.column("doc_id")[span],
                 "lines": lists(lines.keys, lines.of_text),
-                "members": lists(lines.keys[chosen], bounds),
-                "buckets": lists(buckets, bounds * bands),
+                "members": packed(lines.keys[chosen], bounds),
+                "buckets": packed(buckets, bounds * bands),
             }
 
-    schema = "key long, doc_id long, lines array<long>, members array<long>, buckets array<long>"
+    schema = "key long, doc_id long, lines array<long>, members binary, buckets binary"
     sketched = materialize(map_arrow(rows_in, sketch, schema))
-
-    def flatten(batch: pa.RecordBatch):
-        members = batch.column("members").flatten().to_numpy(zero_copy_only=False)
-        yield {"bucket": batch.column("buckets").flatten(), "member": np.repeat(members, bands)}
-
-    shared = shared_buckets(map_arrow(sketched.select("members", "buckets"), flatten, "bucket long, member long"))
+    shared = shared_buckets(sketched, bands)
     wanted = _member_filter(shared)
 
     def texts(batch: pa.RecordBatch):
-        for _, _, data, ends in text_blocks(batch, "text"):
+        for _, _, data, ends in text_blocks(batch, "text", BLOCK):
             lines = Lines(data, ends)
             bit = lines.keys & ((1 << FILTER_BITS) - 1)
             chosen = np.flatnonzero(lines.filled & ((wanted[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1).astype(bool))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivalry.llm.common import lists, map_arrow, mix, read_table, row_key, text_blocks, word_hashes
+from rivalry.llm.common import lists, map_arrow, mix, packed, read_table, row_key, text_blocks, word_hashes
 from rivalry.llm.neighbours import shared_buckets, similar_groups
 from rivalry.session import materialize
 
@@ -96,21 +96,22 @@ def band_hashes(signatures: np.ndarray, rows: int) -> np.ndarray:
 
 
 def sketch_documents(docs: DataFrame, width: int = 5, bands: int = 16, rows: int = 4) -> DataFrame:
-    """``member`` (hash of the text), ``buckets`` (one per band) and ``items`` (hashed shingle units) of every row."""
+    """``member`` (hash of the text) and ``items`` (hashed shingle units) of every row; ``members`` and ``buckets`` for ``shared_buckets``."""
 
     def sketch(batch: pa.RecordBatch):
         for first, last, data, ends in text_blocks(batch, "text"):
             units, bounds = weighted_shingles(*word_hashes(data, ends), width)
             buckets = band_hashes(dart_minhash(units, bounds, bands * rows), rows).view(np.int64)
-            buckets = buckets[np.diff(bounds) > 0]
-            filled = np.r_[0, np.cumsum(np.diff(bounds) > 0)] * bands
+            member, some = batch.column("member").slice(first, last - first), np.diff(bounds) > 0
+            filled = np.r_[0, np.cumsum(some)]
             yield {
-                "member": batch.column("member").slice(first, last - first),
-                "buckets": lists(buckets.reshape(-1), filled),
+                "member": member,
+                "members": packed(member.to_numpy()[some], filled),
+                "buckets": packed(buckets[some].reshape(-1), filled * bands),
                 "items": lists((units >> _U(32)).astype(np.uint32).view(np.int32), bounds),
             }
 
-    return map_arrow(docs.select("member", "text"), sketch, "member long, buckets array<long>, items array<int>")
+    return map_arrow(docs.select("member", "text"), sketch, "member long, members binary, buckets binary, items array<int>")
 
 
 def group_near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands: int = 16, rows: int = 4) -> DataFrame:
@@ -123,8 +124,7 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int =
     (null, empty or white space) are linked to no other text.
     """
     sketches = materialize(sketch_documents(docs.select(text_key_of("text").alias("member"), "text"), width, bands, rows))
-    buckets = sketches.select("member", F.explode("buckets").alias("bucket"))
-    shared = shared_buckets(buckets)
+    shared = shared_buckets(sketches, bands)
     # Only texts that share a bucket are ever compared; the others' shingles stay where they are.
     wanted = materialize(shared.select("member").distinct())
     sets = materialize(sketches.join(wanted, "member", "left_semi").groupBy("member").agg(F.first("items").alias("items")))

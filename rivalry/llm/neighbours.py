@@ -15,10 +15,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivalry.llm.common import mix
+from rivalry.llm.common import map_arrow, mix, packed, unpacked
 from rivalry.llm.components import connected_components
 from rivalry.session import materialize
 
@@ -28,39 +29,77 @@ HALF = 128
 SMALL, TOGETHER = 32, 64
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct rows of a sorted part whose bucket has another member, and the part's first and last row."""
-    held, follows = None, True  # the last row so far, and whether its bucket has a member before it
+def _several(bucket: np.ndarray, member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of all buckets with several members; rows of a bucket must follow each other."""
 
-    def batch_of(bucket, member) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(bucket, pa.int64()), pa.array(member, pa.int64())], names=["bucket", "member"])
+    def repeated(bucket: np.ndarray) -> np.ndarray:
+        same = np.r_[False, bucket[1:] == bucket[:-1], False]
+        return np.flatnonzero(same[1:] | same[:-1])[: len(bucket)]
 
+    often = repeated(bucket)
+    bucket, member = bucket[often], member[often]
+    order = np.lexsort((member, bucket))
+    bucket, member = bucket[order], member[order]
+    new = np.r_[True, (bucket[1:] != bucket[:-1]) | (member[1:] != member[:-1])][: len(bucket)]
+    bucket, member = bucket[new], member[new]
+    often = repeated(bucket)
+    return bucket[often], member[often]
+
+
+def _deal(bucket: np.ndarray, member: np.ndarray, parts: int) -> dict:
+    """Rows of ``part, shared, buckets, members`` for a batch: its buckets dealt by hash, with one member of each.
+
+    A bucket with several members here is known to be shared, so all its rows
+    are in a row of their own that any part may take.  However large a bucket
+    is, its part gets one member from each batch.
+    """
+    order = np.argsort(bucket.view(np.uint64))
+    bucket, member = bucket[order], member[order]
+    known = _several(bucket, member)
+    new = np.r_[True, bucket[1:] != bucket[:-1]][: len(bucket)]
+    bucket, member = bucket[new], member[new]
+    part = ((bucket.view(np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    part, first = np.unique(part, return_index=True)
+    anywhere = int(np.bitwise_xor.reduce(known[1])) % parts
+    bounds = np.r_[first, len(bucket), len(bucket) + len(known[0])]
+    return {
+        "part": np.r_[part, anywhere], "shared": np.arange(len(part) + 1) == len(part),
+        "buckets": packed(np.r_[bucket, known[0]], bounds), "members": packed(np.r_[member, known[1]], bounds),
+    }
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``bucket, member`` of the shared buckets of dealt parts; rows may repeat."""
+
+    def found(bucket: np.ndarray, member: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(member)], names=["bucket", "member"])
+
+    held = [(np.zeros(0, np.int64),) * 2]
     for batch in batches:
-        bucket, member = (batch.column(c).to_numpy() for c in ("bucket", "member"))
-        if not len(bucket):
-            continue
-        if held is not None:
-            bucket, member = np.r_[held[0], bucket], np.r_[held[1], member]
-        new = np.r_[True, (bucket[1:] != bucket[:-1]) | (member[1:] != member[:-1])]
-        bucket, member = bucket[new], member[new]
-        same = bucket[1:] == bucket[:-1]
-        after = np.r_[follows, same]
-        chosen = (after[:-1] | same).nonzero()[0]
-        yield batch_of(bucket[chosen], member[chosen])
-        held, follows = (bucket[-1], member[-1]), after[-1]
-    if held is not None:
-        yield batch_of([held[0]], [held[1]])
-
-
-def shared_buckets(buckets: DataFrame) -> DataFrame:
-    """``bucket, member, weight`` once for each member of a bucket with several, from ``(bucket, member)`` rows that may repeat.
-
-    ``weight`` is the number of members in all buckets of a member.
+        known = batch.filter(batch.column("shared"))
+        yield found(unpacked(known.column("buckets")), unpacked(known.column("members")))
+        single = batch.filter(pc.invert(batch.column("shared")))
+        held.append((unpacked(single.column("buckets")), unpacked(single.column("members"))))
+    bucket, member = (np.concatenate(column) for column in zip(*held))
+    order = np.argsort(bucket)
+    yield found(*_several(bucket[order], member[order]))
+
+
+def shared_buckets(sketches: DataFrame, bands: int) -> DataFrame:
+    """``bucket, member, weight`` once for each member of a bucket with several, from rows that may repeat.
+
+    ``sketches`` has ``members`` and ``buckets``, packed numbers: ``bands``
+    buckets, which are hashes, for each member.  ``weight`` is the number of
+    members in all buckets of a member.
     """
-    # Range order spreads a bucket of any size, and a row repeated any number of times, over many tasks.
-    salted = buckets.select("bucket", "member", (F.rand(3) * 32768).cast("int").alias("salt"))
-    ordered = salted.repartitionByRange("bucket", "member", "salt").sortWithinPartitions("bucket", "member")
-    found = materialize(ordered.mapInArrow(_shared, "bucket long, member long").distinct())
+    # More parts than tasks, so that tasks get about as much as each other.
+    parts = 4 * int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def deal(batch: pa.RecordBatch):
+        yield _deal(unpacked(batch.column("buckets")), np.repeat(unpacked(batch.column("members")), bands), parts)
+
+    dealt = map_arrow(sketches.select("members", "buckets"), deal, "part int, shared boolean, buckets binary, members binary")
+    found = materialize(dealt.repartition("part").mapInArrow(_gather, "bucket long, member long").distinct())
     sizes = materialize(found.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
     sized = materialize(found.join(sizes, "bucket"))
     weights = materialize(sized.groupBy("member").agg(F.sum("n").alias("weight")))
@@ -91,6 +130,15 @@ def block_groups(row: np.ndarray, value: np.ndarray, n: int, similarity: float)
     often = ~(new[:-1] & new[1:])[: len(value)]
     row, value, common = row[often], np.cumsum(new[: len(value)][often]) - 1, np.zeros((n, n))
     kinds = int(value[-1]) + 1 if len(value) else 0
+    if kinds and np.bincount(value).max() <= SMALL:
+        # Few rows have a value in common: count the pairs themselves.
+        for step in range(1, SMALL):
+            near = np.flatnonzero(value[step:] == value[:-step])
+            if not len(near):
+                break
+            common += np.bincount(row[near] * n + row[near + step], minlength=n * n).reshape(n, n)
+        common += common.T
+        kinds = 0
     for first in range(0, kinds, 8192):
         part = slice(*np.searchsorted(value, [first, first + 8192]))
         holds = np.zeros((n, min(8192, kinds - first)), np.float32)
