@@ -93,22 +93,29 @@ def text_blocks(batch: pa.RecordBatch, name: str, limit: int = 1 << 20) -> Itera
 class WindowHash:
     """Hashes of any windows of one byte array, from running sums of byte times base to the power of its place."""
 
+    #: Length up to which powers are kept for the next array: that of a block of texts.
+    KEPT = (1 << 20) + 1
     _powers = np.ones(1, np.uint64)
     _inverse = np.ones(1, np.uint64)
 
     def __init__(self, data: np.ndarray):
         cls, n = type(self), len(data) + 1
-        if len(cls._powers) < n:
-            cls._powers = np.multiply.accumulate(np.r_[_U(1), np.full(n, _U(_BASE))])
-            cls._inverse = np.multiply.accumulate(np.r_[_U(1), np.full(n, _U(pow(_BASE, -1, 1 << 64)))])
+        powers, self.inverse = cls._powers, cls._inverse
+        if len(powers) < n:
+            powers, self.inverse = (np.full(n, _U(base)) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+            for table in (powers, self.inverse):
+                table[0] = 1
+                np.multiply.accumulate(table, out=table)
+            if n <= cls.KEPT:
+                cls._powers, cls._inverse = powers, self.inverse
         self.sums = np.zeros(n, np.uint64)
         terms = data.astype(np.uint64)
         terms += _U(1)
-        terms *= cls._powers[: n - 1]
+        terms *= powers[: n - 1]
         np.cumsum(terms, out=self.sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.sums[ends] - self.sums[starts]) * self._inverse[starts])
+        return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
 
 def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

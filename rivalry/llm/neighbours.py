@@ -193,7 +193,7 @@ def similar_groups(
     ).distinct()
     left = pairs.join(sets.select(F.col("member").alias("u"), F.col("items").alias("a")), "u")
     both = left.join(sets.select(F.col("member").alias("v"), F.col("items").alias("b")), "v")
-    groups = materialize(connected_components(similar(both, similarity).select("u", "v")))
+    groups = connected_components(similar(both, similarity).select("u", "v"))
 
     def link(block: pa.Table) -> pa.Table:
         member, bucket = (block.column(c).to_numpy() for c in ("member", "bucket"))
