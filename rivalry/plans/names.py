refresh_name_history: only add to a name period's games where a new match cannot move it

Symptom: applying 19 thousand feed records to 1.4 million stored matches shuffled 753 MB.
Evidence: every player of an added match had all their matches read, freed of copies and ordered again: 2.1 million of 2.8 million appearances, though only 135 of these 17,530 players had an added match that could move a name period.
Fix: a new match that lies within a stored period of the same name now only raises that period's game count; players with any other added match (renamed, before or at a period's start, or replacing a stored copy) are made again from all their matches as before.
Effect: at 1 GB of input CPU 1140 -> 885 s, shuffle 7.99 -> 5.57 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.88 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4902 -> 3049 s, shuffle 53.95 -> 38.24 GB, spill 0.00 -> 0.00 GB, read 11.20 -> 11.26 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 496 -> 403 MB; with hot keys, at 1 GB of input CPU 1146 -> 1021 s, shuffle 8.26 -> 6.44 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 2.01 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -1,9 +1,10 @@
 """The stored history of player names, kept right while matches arrive late.
 
 The history and the matches it rests on form one table set.  New pages touch
-only the players of matches they add: their periods are made again from all
-their matches, which splits, merges or moves closed periods where a late
-match falls into them; everyone else's rows are copied.
+only the players of matches they add.  A new match within a period of the name
+it was played under only adds to that period's games.  Players with any other
+added match have their periods made again from all their matches, which
+splits, merges or moves closed periods; everyone else's rows are copied.
 """
 
 from __future__ import annotations
@@ -46,6 +47,26 @@ def added_matches(matches: DataFrame, pages: DataFrame) -> DataFrame:
     return records.join(known, "battle_id", "left").where(newer).select(*STORE_COLUMNS)
 
 
+def placed_seats(history: DataFrame, stored: DataFrame, added: DataFrame) -> DataFrame:
+    """Every ``user_id`` on a seat that ``added`` brings or replaces, with the ``period_no`` that only gains a game by it.
+
+    That is null unless the match is new and lies after the first match of a
+    period of the same name and before the next period: then the player's
+    periods begin and follow each other as before.
+    """
+    earlier = stored.join(added.select("battle_id"), "battle_id", "left_semi").select("battle_id", "p1_user_id", "p2_user_id")
+    earlier = materialize(earlier)
+    replaced = earlier.select(F.explode(F.array("p1_user_id", "p2_user_id")).alias("user_id")).where("user_id IS NOT NULL")
+    replacing = named_seats(added.join(earlier, "battle_id", "left_semi")).select("user_id")
+    new = named_seats(added.join(earlier, "battle_id", "left_anti"))
+    within = F.expr("""
+        seat.user_id = period.user_id AND seat.name <=> period.name
+        AND seat.battle_at > period.valid_from AND (period.is_current OR seat.battle_at < period.valid_to)
+    """)
+    placed = new.alias("seat").join(history.alias("period"), within, "left").select("seat.user_id", "period.period_no")
+    return placed.unionByName(replaced.unionByName(replacing), allowMissingColumns=True)
+
+
 def refresh_history(names: TableSet, pages: DataFrame) -> DataFrame:
     """Adds the matches of ``pages`` to the stored history and returns it.
 
@@ -58,17 +79,20 @@ def refresh_history(names: TableSet, pages: DataFrame) -> DataFrame:
     if not added.head(1):
         return names.read("names", NAMES_SCHEMA)
 
+    old = names.read("names", NAMES_SCHEMA)
+    placed = materialize(placed_seats(old, stored, added))
+    players = materialize(placed.where("period_no IS NULL").select("user_id").distinct())
+    grown = placed.where("period_no IS NOT NULL").groupBy("user_id", "period_no").agg(F.count(F.lit(1)).alias("more"))
+
     everything = stored.unionByName(added).select("battle_id", "page", *NAME_COLUMNS)
     seats = everything.select("battle_id", F.explode(F.array("p1_user_id", "p2_user_id")).alias("user_id"))
-    # All players of any copy of an added match, then all copies of any match of theirs.
-    players = materialize(
-        seats.join(added.select("battle_id"), "battle_id", "left_semi").select("user_id").distinct().where("user_id IS NOT NULL")
-    )
+    # All copies of any match of theirs: another copy may be the one that counts.
     theirs = seats.join(players, "user_id", "left_semi").select("battle_id").distinct()
     copies = everything.join(theirs, "battle_id", "left_semi")
     periods = name_periods(named_seats(first_copies(copies, NAME_COLUMNS)).join(players, "user_id", "left_semi"))
 
-    others = names.read("names", NAMES_SCHEMA).join(players, "user_id", "left_anti")
+    others = old.join(players, "user_id", "left_anti").join(grown, ["user_id", "period_no"], "left")
+    others = others.withColumn("n_games", F.col("n_games") + F.coalesce("more", F.lit(0))).drop("more")
     history = names.write(others.unionByName(periods), "names")
     names.commit(replace={"names": history}, append={"matches": written})
     return names.read("names", NAMES_SCHEMA)

@@ -134,3 +134,28 @@ def test_late_matches_repair_closed_name_periods(spark, tmp_path):
     at_once = [{**m, "page": 1, "p1_name": "zoe"} if i == 3 else m for i, m in enumerate(all_matches)]
     once = N.begin_history(TableSet(spark, str(tmp_path / "other")), store_of(spark, tmp_path / "once", at_once))
     assert rows(once.read("names", N.NAMES_SCHEMA)) == got
+
+
+def test_matches_within_a_name_period_only_add_games(spark, tmp_path, monkeypatch):
+    """Made-up matches: only players whose periods may change have them made again from all their matches."""
+    old = [match("a", 1000, 1, 2), match("b", 5000, 1, 2, "Ann"), match("c", 9000, 3, 4, None), match("d", 9500, 5, 6), match("e", 9000, 7, 8)]
+    new = [
+        match("f", 2000, 1, 2), match("g", 6000, 1, 2, "Ann"), match("h", 9900, 3, 3, None, None),  # within periods
+        match("i", 9000, 5, 4), match("j", 9500, 2, 6, "bob", "rob"), match("k", 9000, 7, 9),  # before one, renamed, at its start
+        match("l", 9900, None, 2), {**match("e", 9000, 10, 8), "page": 1},  # an unknown player, a copy that replaces one
+    ]
+    again, make = set(), N.name_periods
+
+    def noted(seats, *args):
+        again.update(r.user_id for r in seats.collect())
+        return make(seats, *args)
+
+    names = N.begin_history(TableSet(spark, str(tmp_path / "set")), store_of(spark, tmp_path, old))
+    monkeypatch.setattr(N, "name_periods", noted)
+    got = rows(N.refresh_history(names, spark.createDataFrame([fetch(1, 1, new)], PAGES)))
+    assert again == {4, 5, 6, 7, 8, 9, 10}
+
+    (tmp_path / "once").mkdir()
+    at_once = store_of(spark, tmp_path / "once", [m for m in old if m["battle_id"] != "e"] + new)
+    once = N.begin_history(TableSet(spark, str(tmp_path / "other")), at_once)
+    assert rows(once.read("names", N.NAMES_SCHEMA)) == got
